@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from stratum.functions import json as J
 from stratum.operators.flatten import explode_array
 from stratum.operators.relational import any_true, ordered_array, top_n_per_group
-from stratum.session import read_table
+from stratum.session import read_table, work_dir
+from stratum.sources import export as X
 
 # States left out of the feed.
 EXCLUDED_STATE = 254
@@ -201,3 +202,56 @@ def newest_listings(properties: DataFrame, n: int = 1000) -> DataFrame:
 def newest_listings_by_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sitemap feed: each state's newest 1,000 eligible for-sale listings."""
     return newest_listings(_properties(spark, sf_dir), n=1000)
+
+
+# Default routing fields of the sitemap export.
+SITEMAP_FILE_EXTENSION = "json.gz"
+SITEMAP_RECORDS_PER_FILE = 16
+
+
+def sitemap_envelope_export_to(
+    spark: SparkSession,
+    source_table: str,
+    sitemap_name: str,
+    destination_path: str,
+    structure_path_length: float,
+    storage_type: int,
+    out_path: str,
+) -> DataFrame:
+    """Wrap each row of the table named ``source_table`` in a routing envelope and
+    export them as gzip JSON lines over several files, replacing earlier output.
+
+    Returns the envelopes read back: key, number of data items and routing fields.
+    """
+    source = spark.table(source_table)
+    env = X.envelopes(
+        source,
+        F.col("objectkey"),
+        F.transform(F.col("jsondata"), lambda s: F.parse_json(s)),
+        sitemap_name,
+        destination_path,
+        structure_path_length,
+        storage_type,
+        SITEMAP_FILE_EXTENSION,
+    )
+    X.unload_envelopes(env, out_path, max_records_per_file=SITEMAP_RECORDS_PER_FILE)
+    back = spark.read.text(out_path).select(J.parse(F.col("value")).alias("e"))
+    e = F.col("e")
+    return back.select(
+        J.text(e, "$.Key").alias("key"),
+        J.size_of(e, "$.Data").cast("bigint").alias("data_items"),
+        J.text(e, "$.SitemapName").alias("sitemap_name"),
+        J.text(e, "$.DestinationPath").alias("destination_path"),
+        J.text(e, "$.FileExtension").alias("file_extension"),
+        J.get(e, "$.StructurePathLength", "double").alias("structure_path_length"),
+        J.whole(e, "$.StorageType").alias("storage_type"),
+    )
+
+
+def sitemap_envelope_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Register the newest-listings feed by name and export it in routing envelopes."""
+    newest_listings_by_state(spark, sf_dir).createOrReplaceTempView("newest_listings")
+    out = f"{work_dir(spark, 'sitemap')}/sitemap"
+    return sitemap_envelope_export_to(
+        spark, "newest_listings", "listings", "sitemaps/listings", 3, 1, out
+    )
