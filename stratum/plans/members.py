@@ -15,6 +15,7 @@ from stratum.functions.temporal import days_between
 from stratum.functions.udfs import register_add_one
 from stratum.operators import changes as C
 from stratum.operators.mutate import delete_where, merge, update_where, violations
+from stratum.streaming import jobs
 from stratum.session import read_table, work_dir
 from stratum.sources.tables import save_table
 from stratum.streaming.offsets import ConsumerOffset
@@ -226,3 +227,21 @@ def context_view_changes_of(
 def context_view_changes(spark: SparkSession, sf_dir: str, start: int = 0, end: int = 60) -> DataFrame:
     """Change stream of the stamped members view from ``start`` to ``end``."""
     return context_view_changes_of(_log(spark, sf_dir), start, end)
+
+
+COPY_SCHEMA = "id long, name string, fee long, _action string, _version long"
+
+
+def start_member_copy(stream: DataFrame, copy_path: str, checkpoint: str, trigger=None):
+    """Consumer that applies the members changelog stream to a downstream copy."""
+    return jobs.start_changelog_copy(stream, KEY, PAYLOAD, copy_path, checkpoint, trigger)
+
+
+def member_copy(spark: SparkSession, copy_path: str) -> DataFrame:
+    """The downstream copy of members."""
+    return jobs.changelog_copy(spark, copy_path, KEY, PAYLOAD, COPY_SCHEMA)
+
+
+def member_pending(spark: SparkSession, log: DataFrame, copy_path: str) -> DataFrame:
+    """Peek at the changes not yet applied to the copy, without consuming them."""
+    return jobs.pending_changes(spark, log, copy_path, KEY, PAYLOAD, COPY_SCHEMA)
