@@ -107,7 +107,7 @@ def flatten(
     recursive: bool = False,
     mode: str = "both",
     alias: str = "f",
-    max_depth: int = 12,
+    max_depth: int = 10,
 ) -> DataFrame:
     """Expand the collection in ``input`` (optionally at ``path``) into rows.
 
