@@ -41,17 +41,27 @@ def _docs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "device_docs")
 
 
+# Header fields read with a typed parse, which keeps numbers as written (4.0 stays
+# "4.0"); a variant would normalise them.
+HEADER_SCHEMA = "device_type string, version string"
+
+
 def events_with_batch(docs: DataFrame) -> DataFrame:
     """One typed row per element of ``events`` of every landing row, with its batch."""
-    parsed = docs.select("doc_id", "batch_id", J.parse(F.col("src")).alias("v"))
+    parsed = docs.select(
+        "doc_id",
+        "batch_id",
+        J.parse(F.col("src")).alias("v"),
+        F.from_json(F.col("src"), HEADER_SCHEMA, J.LENIENT_JSON).alias("h"),
+    )
     rows = explode_array(parsed, J.array_of("v", "$.events"), pos="idx", value="e")
     e = F.col("e")
     return rows.select(
         "batch_id",
         "doc_id",
         F.col("idx").cast("int").alias("idx"),
-        J.text("v", "$.device_type").alias("device_type"),
-        J.text("v", "$.version").alias("version"),
+        F.col("h.device_type").alias("device_type"),
+        F.col("h.version").alias("version"),
         J.whole(e, "$.f").alias("f"),
         J.text(e, "$.rv").alias("rv"),
         J.whole(e, "$.t").alias("t"),

@@ -280,20 +280,26 @@ def rows_with_role(spark: SparkSession, table: str, role: str = DEFAULT_ROLE) ->
     )
 
 
-def register_rows_with_role(spark: SparkSession, function_name: str = "rows_with_role") -> None:
-    """Make the procedure callable from SQL over the registered employees view.
-
-    ``SELECT * FROM rows_with_role('Engineer')`` then returns the same rows as
-    ``rows_with_role(spark, "employees", "Engineer")``.
+def register_rows_with_role(
+    spark: SparkSession, table: str = EMPLOYEES_VIEW, function_name: str = "rows_with_role"
+) -> None:
+    """Make the procedure callable from SQL as ``function_name(role)`` over ``table``.
+
+    A SQL table function cannot take a table name as an argument, so the table is
+    chosen when the function is registered; ``rows_with_role`` takes it at call
+    time. ``SELECT * FROM rows_with_role('Engineer')`` returns the same rows as
+    ``rows_with_role(spark, table, "Engineer")``.
     """
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION {function_name}(wanted STRING) "
         "RETURNS TABLE (id BIGINT, name STRING, role STRING) "
-        f"RETURN SELECT id, name, role FROM {EMPLOYEES_VIEW} WHERE role = wanted"
+        f"RETURN SELECT CAST(id AS BIGINT), CAST(name AS STRING), CAST(role AS STRING) "
+        f"FROM {table} WHERE role = wanted"
     )
 
 
 def employees_by_role(spark: SparkSession, sf_dir: str, role: str = DEFAULT_ROLE) -> DataFrame:
     """Register the employees relation by name and call the procedure on it."""
     employees_relation(_docs(spark, sf_dir)).createOrReplaceTempView(EMPLOYEES_VIEW)
+    register_rows_with_role(spark, EMPLOYEES_VIEW)
     return rows_with_role(spark, EMPLOYEES_VIEW, role)
