@@ -57,39 +57,35 @@ def offset_timestamp(text: ColumnOrName, default_zone: str) -> Column:
     ``zone`` (the written offset as ``+hh:mm``, or ``default_zone`` when none was
     written), ``offset_minutes``, ``utc_wall`` (the instant's UTC wall clock),
     ``instant`` (``timestamp``) and ``fraction`` (the nine-digit fraction as
-    written). Text that does not parse gives NULL.
+    written). Text that does not parse gives NULL fields.
+
+    No field sits inside a conditional, so Spark computes the shared parts (the
+    match, the wall clock, the zone) once per row.
     """
     t = _col(text)
 
     def g(i: int) -> Column:
         return F.regexp_extract(t, OFFSET_TS_TEXT, i)
 
-    ok = t.rlike(OFFSET_TS_TEXT)
-    frac9 = F.rpad(g(7), 9, "0")
-    seconds = F.concat(g(6), F.lit("."), F.substring(frac9, 1, 6)).cast("decimal(8,6)")
-    wall = F.try_make_timestamp_ntz(
-        g(1).cast("int"), g(2).cast("int"), g(3).cast("int"), g(4).cast("int"), g(5).cast("int"), seconds
-    )
+    def num(i: int) -> Column:
+        return g(i).try_cast("int")
+
+    frac = F.rpad(g(7), 9, "0")
+    seconds = F.concat(g(6), F.lit("."), F.substring(frac, 1, 6)).try_cast("decimal(8,6)")
+    wall = F.try_make_timestamp_ntz(num(1), num(2), num(3), num(4), num(5), seconds)
     written = g(8)
-    zone = (
-        F.when(written == "", F.lit(default_zone))
-        .when(written == "Z", F.lit("+00:00"))
-        .otherwise(written)
-    )
+    zone = F.when(wall.isNull(), F.lit(None).cast("string")).when(written == "", F.lit(default_zone)).when(
+        written == "Z", F.lit("+00:00")
+    ).otherwise(written)
     utc_wall = F.convert_timezone(zone, F.lit(UTC), wall)
-    offset = F.timestamp_diff("MINUTE", utc_wall, wall).cast("int")
-    instant = F.try_make_timestamp(
-        g(1).cast("int"), g(2).cast("int"), g(3).cast("int"), g(4).cast("int"), g(5).cast("int"), seconds, zone
-    )
-    st = F.struct(
+    return F.struct(
         wall.alias("wall"),
         zone.alias("zone"),
-        offset.alias("offset_minutes"),
+        F.timestamp_diff("MINUTE", utc_wall, wall).cast("int").alias("offset_minutes"),
         utc_wall.alias("utc_wall"),
-        instant.alias("instant"),
-        frac9.alias("fraction"),
+        F.try_make_timestamp(num(1), num(2), num(3), num(4), num(5), seconds, zone).alias("instant"),
+        F.when(wall.isNotNull(), frac).alias("fraction"),
     )
-    return F.when(ok & wall.isNotNull(), st)
 
 
 def wall_in_zone(ts: Column, zone: str) -> Column:

@@ -64,14 +64,16 @@ def split_events(docs: DataFrame, partitions: Optional[int] = None) -> DataFrame
     The document text is dropped right after parsing, and the events of one large
     document are spread over tasks by event id before they are written.
     """
-    parsed = docs.select(F.from_json("doc", CUSTOMER_SCHEMA).alias("d"))
-    d = F.col("d")
-    rows = parsed.select(
+    d = F.from_json("doc", CUSTOMER_SCHEMA)
+    headers = docs.select(
         d["ID"].alias("id"),
         d["CustomerDetails"]["RegistrationDate"].alias("registration_date"),
         d["CustomerDetails"]["FirstName"].alias("first_name"),
         d["CustomerDetails"]["LastName"].alias("last_name"),
-        F.explode(d["CustomerDetails"]["Events"]).alias("event"),
+        d["CustomerDetails"]["Events"].alias("events"),
+    )
+    rows = headers.select(
+        "id", "registration_date", "first_name", "last_name", F.explode("events").alias("event")
     ).select(
         "id",
         "registration_date",
