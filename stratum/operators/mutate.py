@@ -134,3 +134,38 @@ def key_violations(df: DataFrame, key: Sequence[str]) -> DataFrame:
         F.when(has_null, F.lit("null_key")).when(F.col("rows") > 1, F.lit("duplicate")).alias("problem"),
         "rows",
     ).where(F.col("problem").isNotNull())
+
+
+def conform(df: DataFrame, schema, defaults: Mapping[str, Column] | None = None) -> DataFrame:
+    """Shape rows for insertion into a table with ``schema`` (a StructType or DDL).
+
+    Columns are matched by name; each is converted to the target type (variants
+    and text through ``try_variant_get`` / ``try_cast``, an object cast to text
+    gives its JSON). Target columns missing from ``df`` take their default from
+    ``defaults`` or NULL.
+    """
+    from pyspark.sql.types import StructType, VariantType
+
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    defaults = defaults or {}
+    source_types = {f.name: f.dataType for f in df.schema.fields}
+    out = []
+    for f in schema.fields:
+        if f.name in source_types:
+            c = F.col(f.name)
+            if isinstance(source_types[f.name], VariantType) and not isinstance(f.dataType, VariantType):
+                c = F.try_variant_get(c, "$", f.dataType.simpleString())
+            elif source_types[f.name] != f.dataType:
+                c = c.try_cast(f.dataType)
+        else:
+            c = defaults.get(f.name, F.lit(None)).cast(f.dataType)
+        out.append(c.alias(f.name))
+    return df.select(*out)
+
+
+def by_position(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rename ``df``'s columns to ``columns`` by position, as an INSERT without names does."""
+    if len(df.columns) != len(columns):
+        raise ValueError(f"expected {len(columns)} columns, got {len(df.columns)}")
+    return df.toDF(*columns)

@@ -40,3 +40,36 @@ def ordered_array(order: Column, value: Column) -> Column:
 def any_true(cond: Column) -> Column:
     """Aggregate: whether any row meets ``cond``; never NULL, even for NULL inputs."""
     return F.coalesce(F.bool_or(F.coalesce(cond, F.lit(False))), F.lit(False))
+
+
+def values(spark, rows, n_columns: int | None = None) -> DataFrame:
+    """Literal rows as a relation with positional names ``column1``, ``column2``, ..."""
+    rows = [tuple(r) for r in rows]
+    n = n_columns or (len(rows[0]) if rows else 0)
+    return spark.createDataFrame(rows).toDF(*[f"column{i + 1}" for i in range(n)])
+
+
+def generate_ids(spark, n: int, partitions: int | None = None) -> DataFrame:
+    """``n`` rows, each with a random 36-character UUID, generated in parallel.
+
+    UUIDs are random on every evaluation; write the result before reusing it.
+    """
+    parts = partitions or spark.sparkContext.defaultParallelism
+    return spark.range(0, n, 1, parts).select(F.expr("uuid()").alias("id"))
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Distinct rows, also for rows holding variants, which Spark cannot compare.
+
+    Variant columns are compared through their canonical JSON text and restored
+    afterwards.
+    """
+    from pyspark.sql.types import VariantType
+
+    variants = [f.name for f in df.schema.fields if isinstance(f.dataType, VariantType)]
+    if not variants:
+        return df.distinct()
+    as_text = df.select(*[F.to_json(c).alias(c) if c in variants else F.col(c) for c in df.columns])
+    return as_text.distinct().select(
+        *[F.parse_json(c).alias(c) if c in variants else F.col(c) for c in df.columns]
+    )

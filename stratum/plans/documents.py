@@ -90,3 +90,18 @@ def customer_events_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Split every staged customer document into rows per event and write the table."""
     path = f"{work_dir(spark, 'customer_events')}/events"
     return save_table(split_events(read_table(spark, sf_dir, "customer_docs")), path)
+
+
+def stamp_ids(docs: DataFrame, path: str) -> DataFrame:
+    """Give every landing row a random UUID and write the result once.
+
+    UUIDs change on every evaluation, so the stamped rows are written and read
+    back: later reads, joins and retries all see the same id.
+    """
+    return save_table(docs.select(F.expr("uuid()").alias("row_id"), "*"), path)
+
+
+def landing_row_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every landing document stamped with a stable UUID."""
+    path = f"{work_dir(spark, 'landing_ids')}/stamped"
+    return stamp_ids(read_table(spark, sf_dir, "staging_docs"), path).select("row_id", "seq")

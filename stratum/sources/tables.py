@@ -13,3 +13,8 @@ def save_table(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def append_table(df: DataFrame, path: str) -> None:
+    """Append ``df`` to the Parquet table at ``path``."""
+    df.write.mode("append").parquet(path)
