@@ -74,7 +74,7 @@ def _whole(v):
         return None
     try:
         return int(Decimal(str(v).strip()).quantize(Decimal(1), rounding=ROUND_HALF_UP))
-    except Exception:
+    except ArithmeticError:
         return None
 
 
