@@ -84,12 +84,23 @@ class MemberChangeReader:
         self.offset.commit(pin)
 
 
+def pinned_read(reader: MemberChangeReader, pin: int) -> DataFrame:
+    """One transaction: read the changes up to ``pin``, then commit the offset.
+
+    The read's start is fixed when it is built, so the rows returned are those
+    between the old offset and ``pin``, and the next read starts at ``pin``.
+    """
+    rows = reader.read(pin)
+    reader.commit(pin)
+    return rows
+
+
 def member_changes_pinned(
     spark: SparkSession, sf_dir: str, offset: int = 40, pin: int = 50
 ) -> DataFrame:
     """The read of a transaction pinned at ``pin`` by a consumer at ``offset``."""
     reader = MemberChangeReader(spark, _log(spark, sf_dir), work_dir(spark, "member_offsets"), start=offset)
-    return reader.read(pin)
+    return pinned_read(reader, pin)
 
 
 def member_changes_append_only(spark: SparkSession, sf_dir: str, start: int = 0, end: int = 60) -> DataFrame:

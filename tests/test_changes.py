@@ -135,3 +135,18 @@ def test_join_view_changes_equal_recomputing_the_view(spark):
     assert sorted(map(tuple, got.select(*cols, "weight").collect()), key=key) == sorted(
         map(tuple, want.select(*cols, "weight").collect()), key=key
     )
+
+
+def test_pinned_reads_advance_the_offset_only_on_commit(spark, scratch):
+    from stratum.plans.members import MemberChangeReader, pinned_read
+
+    log = spark.createDataFrame(
+        [(1, "a", 0, 1, "INSERT"), (2, "b", 0, 5, "INSERT"), (1, "a", 0, 8, "DELETE")],
+        "id long, name string, fee long, _version long, _action string",
+    )
+    reader = MemberChangeReader(spark, log, f"{scratch}/offsets", start=0)
+    assert reader.read(5).count() == 2
+    assert reader.read(5).count() == 2
+    first = pinned_read(reader, 5)
+    assert sorted(r.id for r in first.collect()) == [1, 2]
+    assert [(r.id, r.action) for r in reader.read(8).collect()] == [(1, "DELETE")]
