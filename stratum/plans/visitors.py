@@ -77,6 +77,11 @@ def names(spark: SparkSession, table_path: str) -> DataFrame:
     return jobs.upsert_table(spark, table_path, ["id"], ["seq"], ["first_name", "last_name"], NAMES_SCHEMA)
 
 
+def compact_names(spark: SparkSession, table_path: str):
+    """Fold the names table's batches into a snapshot."""
+    return jobs.compact_upsert_table(spark, table_path, ["id"], ["seq"], ["first_name", "last_name"], NAMES_SCHEMA)
+
+
 def start_visits_upsert(
     stream: DataFrame, table_path: str, checkpoint: str, trigger: Optional[Mapping] = None
 ) -> StreamingQuery:

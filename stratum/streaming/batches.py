@@ -76,3 +76,43 @@ def latest_by_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pay
     image = F.struct(*[F.col(c) for c in [*payload, *order]])
     best = rows.groupBy(*key).agg(F.max_by(image, ordering).alias("_best"))
     return best.select(*key, *[F.col(f"_best.{c}").alias(c) for c in [*payload, *order]])
+
+
+SNAPSHOTS = "_snapshots"
+SNAPSHOT_COLUMN = "upto"
+
+
+def latest_snapshot(spark: SparkSession, table_path: str) -> int | None:
+    """The last batch folded into a snapshot of the table, or None."""
+    try:
+        marks = spark.read.parquet(f"{table_path}/{SNAPSHOTS}/_done")
+    except AnalysisException:
+        return None
+    upto = marks.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
+    return None if upto is None else int(upto)
+
+
+def read_state(
+    spark: SparkSession, table_path: str, commits_path: str, schema: str
+) -> DataFrame:
+    """Rows of a batch-written table: its latest snapshot plus the committed batches
+    written after it. Reads cost grows with the batches since the last snapshot,
+    not with the table's whole history."""
+    rows = read_committed(spark, table_path, commits_path, schema)
+    upto = latest_snapshot(spark, table_path)
+    if upto is None:
+        return rows
+    snap = spark.read.schema(schema).parquet(f"{table_path}/{SNAPSHOTS}/{SNAPSHOT_COLUMN}={upto}")
+    return snap.withColumn(BATCH_COLUMN, F.lit(upto).cast("bigint")).unionByName(
+        rows.where(F.col(BATCH_COLUMN) > upto)
+    )
+
+
+def write_snapshot(spark: SparkSession, table_path: str, state: DataFrame, upto: int) -> None:
+    """Store ``state`` as the table's contents up to batch ``upto``, then mark it done.
+
+    Earlier batches stay where they are; readers simply stop reading them.
+    """
+    state.write.mode("overwrite").parquet(f"{table_path}/{SNAPSHOTS}/{SNAPSHOT_COLUMN}={upto}")
+    done = spark.createDataFrame([(int(upto),)], f"{SNAPSHOT_COLUMN} long")
+    done.coalesce(1).write.mode("append").parquet(f"{table_path}/{SNAPSHOTS}/_done")

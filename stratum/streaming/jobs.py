@@ -79,10 +79,34 @@ def upsert_table(
     schema: str,
 ) -> DataFrame:
     """The current state of an upserted table: one row per key."""
-    rows = B.read_committed(spark, f"{table_path}/rows", f"{table_path}/_commits", schema)
+    rows = B.read_state(spark, f"{table_path}/rows", f"{table_path}/_commits", schema)
     return B.latest_by_key(rows, key, order, payload).select(*key, *payload)
 
 
+def compact_upsert_table(
+    spark: SparkSession,
+    table_path: str,
+    key: Sequence[str],
+    order: Sequence[str],
+    payload: Sequence[str],
+    schema: str,
+) -> Optional[int]:
+    """Fold every committed batch into a snapshot of the current state.
+
+    Later reads start from the snapshot; returns the last batch folded in, or None
+    when nothing is committed. Safe to run beside the streaming query: batches
+    committed after the snapshot's batch are read on top of it.
+    """
+    commits = B.committed(spark, f"{table_path}/_commits")
+    upto = commits.agg(F.max(B.BATCH_COLUMN)).first()[0]
+    if upto is None:
+        return None
+    rows = B.read_state(spark, f"{table_path}/rows", f"{table_path}/_commits", schema)
+    state = B.latest_by_key(rows.where(F.col(B.BATCH_COLUMN) <= upto), key, order, payload)
+    B.write_snapshot(spark, f"{table_path}/rows", state.select(*key, *payload, *order), int(upto))
+    return int(upto)
+
+
 def quarantined(spark: SparkSession, table_path: str) -> DataFrame:
     """Rows set aside by an upsert job."""
     return B.read_committed(spark, f"{table_path}/quarantine", f"{table_path}/_commits")

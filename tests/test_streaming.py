@@ -106,3 +106,17 @@ def test_changelog_copy_survives_restart_and_peek_does_not_consume(spark, scratc
     assert pending.count() == M.member_pending(spark, spark.read.parquet(landing), copy).count()
     M.start_member_copy(spark.readStream.schema(schema).parquet(landing), copy, cp, NOW).awaitTermination()
     assert sorted(map(tuple, M.member_copy(spark, copy).collect())) == [(1, "a", 90), (3, "c", 5)]
+
+
+def test_compaction_keeps_the_table_and_later_batches_apply_on_top(spark, scratch):
+    landing, cp, table = f"{scratch}/landing", f"{scratch}/cp", f"{scratch}/names"
+    _land(spark, _feed_rows(1, ['{"id":1,"fname":"A"}', '{"id":2,"fname":"B"}']), landing, V.FEED_SCHEMA)
+    V.start_names_upsert(spark.readStream.schema(V.FEED_SCHEMA).parquet(landing), table, cp, NOW).awaitTermination()
+    before = sorted(map(tuple, V.names(spark, table).collect()))
+    assert V.compact_names(spark, table) == 0
+    assert sorted(map(tuple, V.names(spark, table).collect())) == before
+    _land(spark, _feed_rows(5, ['{"id":1,"fname":"A2"}', '{"id":3,"fname":"C"}']), landing, V.FEED_SCHEMA)
+    V.start_names_upsert(spark.readStream.schema(V.FEED_SCHEMA).parquet(landing), table, cp, NOW).awaitTermination()
+    assert sorted(map(tuple, V.names(spark, table).collect())) == [(1, "A2", None), (2, "B", None), (3, "C", None)]
+    assert V.compact_names(spark, table) == 1
+    assert sorted(map(tuple, V.names(spark, table).collect())) == [(1, "A2", None), (2, "B", None), (3, "C", None)]
