@@ -82,7 +82,8 @@ def employee_subscript_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def skills_outer(emp: DataFrame) -> DataFrame:
     """Each programming skill; employees without skills keep one row of NULLs."""
-    rows = explode_array(emp, J.array_of("v", "$.programming_skills"), outer=True, pos="idx", value="s")
+    base = emp.select("id", "name", J.array_of("v", "$.programming_skills").alias("skills"))
+    rows = explode_array(base, F.col("skills"), outer=True, pos="idx", value="s")
     return rows.select(
         "id",
         "name",
@@ -97,10 +98,19 @@ def employee_skills_outer(spark: SparkSession, sf_dir: str) -> DataFrame:
     return skills_outer(_docs(spark, sf_dir))
 
 
+# Every cross below first extracts the header fields and the arrays it expands, so
+# the rows a generator emits carry those, not the whole document.
+
+
 def skill_db_rows(emp: DataFrame) -> DataFrame:
     """Every programming skill crossed with every database skill of one document."""
-    rows = explode_array(emp, J.array_of("v", "$.programming_skills"), pos="prog_idx", value="p")
-    rows = explode_array(rows, J.array_of("v", "$.database_proficiency"), pos="db_idx", value="d")
+    base = emp.select(
+        "id", "name", "designation", "salary",
+        J.array_of("v", "$.programming_skills").alias("skills"),
+        J.array_of("v", "$.database_proficiency").alias("dbs"),
+    )
+    rows = explode_array(base, F.col("skills"), pos="prog_idx", value="p")
+    rows = explode_array(rows.drop("skills"), F.col("dbs"), pos="db_idx", value="d")
     return rows.select(
         "id",
         "name",
@@ -120,13 +130,19 @@ def employee_skill_db_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def skill_cloud_cert_rows(emp: DataFrame) -> DataFrame:
     """Skills by clouds (both inner) by certification members (outer)."""
-    rows = explode_array(emp, J.array_of("v", "$.programming_skills"), pos="prog_idx", value="p")
-    rows = explode_array(rows, J.array_of("v", "$.cloud_experience"), pos="cloud_idx", value="c")
-    rows = flatten(rows, J.get("v", "$.certifications"), mode="object", outer=True, alias="cert")
+    base = emp.select(
+        "id", "name", dmy_date(J.text("v", "$.dob")).alias("dob"), "designation", "salary",
+        J.array_of("v", "$.programming_skills").alias("skills"),
+        J.array_of("v", "$.cloud_experience").alias("clouds"),
+        J.get("v", "$.certifications").alias("certs"),
+    )
+    rows = explode_array(base, F.col("skills"), pos="prog_idx", value="p")
+    rows = explode_array(rows.drop("skills"), F.col("clouds"), pos="cloud_idx", value="c")
+    rows = flatten(rows.drop("clouds"), "certs", mode="object", outer=True, alias="cert")
     return rows.select(
         "id",
         "name",
-        dmy_date(J.text("v", "$.dob")).alias("dob"),
+        "dob",
         "designation",
         "salary",
         F.col("prog_idx").cast("int").alias("prog_idx"),
@@ -149,14 +165,8 @@ def java_beginner_db2(emp: DataFrame) -> DataFrame:
     Each condition is applied right after the generator that produces it, so the
     second expansion only runs for documents that have a matching skill.
     """
-    rows = explode_array(emp, J.array_of("v", "$.programming_skills"), pos="prog_idx", value="p")
-    rows = rows.where(
-        (J.text("p", "$.language") == "Java") & (J.text("p", "$.proficiency") == "Beginner")
-    )
-    rows = explode_array(rows, J.array_of("v", "$.database_proficiency"), pos="db_idx", value="d")
-    rows = rows.where(J.text("d", "$.technology") == "DB2")
     v = F.col("v")
-    return rows.select(
+    base = emp.select(
         "id",
         "name",
         dmy_date(J.text(v, "$.joining_date")).alias("join_date"),
@@ -166,6 +176,25 @@ def java_beginner_db2(emp: DataFrame) -> DataFrame:
         "salary",
         J.text(v, "$.city_of_birth").alias("city_of_birth"),
         J.text(v, "$.country_of_birth").alias("country_of_birth"),
+        J.array_of(v, "$.programming_skills").alias("skills"),
+        J.array_of(v, "$.database_proficiency").alias("dbs"),
+    )
+    rows = explode_array(base, F.col("skills"), pos="prog_idx", value="p").drop("skills")
+    rows = rows.where(
+        (J.text("p", "$.language") == "Java") & (J.text("p", "$.proficiency") == "Beginner")
+    )
+    rows = explode_array(rows, F.col("dbs"), pos="db_idx", value="d").drop("dbs")
+    rows = rows.where(J.text("d", "$.technology") == "DB2")
+    return rows.select(
+        "id",
+        "name",
+        "join_date",
+        "date_of_birth",
+        "department",
+        "designation",
+        "salary",
+        "city_of_birth",
+        "country_of_birth",
         J.text("p", "$.language").alias("lang"),
         J.text("p", "$.proficiency").alias("proficiency"),
         J.text("d", "$.technology").alias("technology"),
@@ -181,7 +210,8 @@ def employee_java_beginner_db2(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cert_path_entries(emp: DataFrame) -> DataFrame:
     """Members of ``certifications.java``, reached with a path below the input."""
-    rows = flatten(emp, J.get("v", "$.certifications"), path="java", mode="both", alias="f")
+    certs = emp.select("id", J.get("v", "$.certifications").alias("certs"))
+    rows = flatten(certs, "certs", path="java", mode="both", alias="f")
     return rows.select(
         "id",
         F.col("f.key").alias("key"),
@@ -198,9 +228,8 @@ def employee_cert_path_entries(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cert_java_recursive(emp: DataFrame) -> DataFrame:
     """Every member at every depth below ``certifications.java``, objects only."""
-    rows = flatten(
-        emp, J.get("v", "$.certifications"), path="java", recursive=True, mode="object", alias="f"
-    )
+    certs = emp.select("id", J.get("v", "$.certifications").alias("certs"))
+    rows = flatten(certs, "certs", path="java", recursive=True, mode="object", alias="f")
     return rows.select(
         "id",
         F.col("f.key").alias("key"),
@@ -237,7 +266,8 @@ def employee_years_pluck(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def certification_entries(emp: DataFrame) -> DataFrame:
     """One row per top-level member of the certifications object."""
-    rows = flatten(emp, J.get("v", "$.certifications"), mode="object", alias="f")
+    certs = emp.select("id", J.get("v", "$.certifications").alias("certs"))
+    rows = flatten(certs, "certs", mode="object", alias="f")
     return rows.select(
         "id",
         F.col("f.key").alias("key"),
@@ -253,7 +283,8 @@ def employee_certification_entries(spark: SparkSession, sf_dir: str) -> DataFram
 
 def cloud_positions(emp: DataFrame) -> DataFrame:
     """Each cloud platform with its position in the array."""
-    rows = explode_array(emp, J.array_of("v", "$.cloud_experience"), pos="idx", value="c")
+    base = emp.select("id", J.array_of("v", "$.cloud_experience").alias("clouds"))
+    rows = explode_array(base, F.col("clouds"), pos="idx", value="c")
     return rows.select("id", F.col("idx").cast("int").alias("idx"), J.text("c").alias("cloud"))
 
 

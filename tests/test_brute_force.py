@@ -179,3 +179,67 @@ def test_customer_split_keeps_every_event(spark, medium):
         for e in (d.get("CustomerDetails") or {}).get("Events") or []:
             want.append((str(d["ID"]), e["EventID"], e["EventID"]))
     assert got == sorted(want)
+
+
+def _employee_docs(spark, medium):
+    docs = read_table(spark, medium, "employee_docs")
+    return docs, [json.loads(r.json) for r in docs.collect()]
+
+
+def _canon(v):
+    return None if v is None else json.dumps(v, sort_keys=True)
+
+
+def test_skill_cloud_cert_cross_matches_python(spark, medium):
+    docs, parsed = _employee_docs(spark, medium)
+    got = sorted(
+        (r.id, r.prog_idx, r.cloud_idx, r.cert_key, _canon(json.loads(r.cert_value)) if r.cert_value else None, r.cloud_value)
+        for r in employees.skill_cloud_cert_rows(employees.parsed(docs)).collect()
+    )
+    want = []
+    for j in parsed:
+        skills, clouds, certs = j.get("programming_skills"), j.get("cloud_experience"), j.get("certifications")
+        if not isinstance(skills, list) or not isinstance(clouds, list):
+            continue
+        members = list(certs.items()) if isinstance(certs, dict) and certs else [(None, None)]
+        for pi, _ in enumerate(skills):
+            for ci, c in enumerate(clouds):
+                for k, v in members:
+                    want.append((_whole(j.get("id")), pi, ci, k, _canon(v) if k is not None else None, _text(c)))
+    assert got == sorted(want)
+
+
+def _java_members(j):
+    java = _get(j, "certifications", "java")
+    return java if isinstance(java, dict) else None
+
+
+def test_certification_path_entries_match_python(spark, medium):
+    docs, parsed = _employee_docs(spark, medium)
+    got = sorted((r.id, r.key, r.path, _canon(json.loads(r.value))) for r in employees.cert_path_entries(employees.parsed(docs)).collect())
+    want = []
+    for j in parsed:
+        java = _java_members(j)
+        for p, k, _, x in _paths(java, "java") if java is not None else []:
+            if p.count(".") + p.count("[") == 1:
+                want.append((_whole(j.get("id")), k, p, _canon(x)))
+    assert got == sorted(want)
+
+
+def _object_paths(v, base):
+    for k, x in v.items():
+        p = f"{base}.{k}" if re.fullmatch(r"[A-Za-z0-9_]+", k) else f"{base}['{k}']"
+        yield p, k, x
+        if isinstance(x, dict):
+            yield from _object_paths(x, p)
+
+
+def test_recursive_object_flatten_matches_python(spark, medium):
+    docs, parsed = _employee_docs(spark, medium)
+    got = sorted((r.id, r.key, r.path, _canon(json.loads(r.value))) for r in employees.cert_java_recursive(employees.parsed(docs)).collect())
+    want = []
+    for j in parsed:
+        java = _java_members(j)
+        if java is not None:
+            want += [(_whole(j.get("id")), k, p, _canon(x)) for p, k, x in _object_paths(java, "java")]
+    assert got == sorted(want)
