@@ -9,9 +9,10 @@
 * ``value`` the member or element as a variant
 * ``this``  the collection that was expanded
 
-Each row's descendants are computed with higher-order functions and expanded by a
+Each row's entries are computed with higher-order functions and expanded by a
 single generator, so a call adds no shuffle and no join, and a recursive flatten
-reads its input once. Chaining calls with different aliases gives the per-row cross
+reads its input once: every child emits itself followed by its own descendants
+(a pre-order walk), in one expression whose size grows linearly with the depth. Chaining calls with different aliases gives the per-row cross
 product of sibling collections.
 """
 
@@ -90,6 +91,18 @@ def _is_container(value: Column, mode: str) -> Column:
     return out
 
 
+def _descendants(path: Column, value: Column, mode: str, depth: int) -> Column:
+    """All entries below ``value`` to ``depth`` levels, each followed by its own
+    descendants; a container still unexpanded at the last level raises an error."""
+    kids = _children(path, value, mode)
+    if depth <= 1:
+        too_deep = F.raise_error(F.lit("flatten: documents nest deeper than the depth limit")).cast(ENTRY_TYPE)
+        return F.transform(kids, lambda c: F.when(_is_container(c["value"], mode), too_deep).otherwise(c))
+    return F.flatten(
+        F.transform(kids, lambda c: F.concat(F.array(c), _descendants(c["path"], c["value"], mode, depth - 1)))
+    )
+
+
 def _path_to_jsonpath(path: str) -> str:
     if path.startswith("$"):
         return path
@@ -125,26 +138,12 @@ def flatten(
     this = J.get(src, _path_to_jsonpath(path), "variant") if path else src
     base = F.lit(path or "")
 
-    level_cols = []
-    cur = f"__{alias}_l1"
     out = df.withColumn(f"__{alias}_this", this)
-    out = out.withColumn(cur, _children(base, F.col(f"__{alias}_this"), mode))
-    level_cols.append(cur)
+    current = F.col(f"__{alias}_this")
     if recursive:
-        for depth in range(2, max_depth + 1):
-            nxt = f"__{alias}_l{depth}"
-            out = out.withColumn(
-                nxt,
-                F.flatten(F.transform(F.col(cur), lambda d: _children(d["path"], d["value"], mode))),
-            )
-            level_cols.append(nxt)
-            cur = nxt
-        too_deep = F.exists(F.col(cur), lambda d: _is_container(d["value"], mode))
-        entries = F.when(
-            too_deep, F.raise_error(F.lit(f"flatten: documents nest deeper than {max_depth} levels"))
-        ).otherwise(F.concat(*[F.col(c) for c in level_cols]))
+        entries = _descendants(base, current, mode, max_depth)
     else:
-        entries = F.col(cur)
+        entries = _children(base, current, mode)
 
     gen = F.explode_outer(entries) if outer else F.explode(entries)
     keep = [F.col(f"`{c}`") for c in df.columns]
