@@ -164,11 +164,13 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     """One row per distinct parsed document: first doc_id, copies and batches.
 
     Documents compare by parsed value (key order, white space and number notation
-    do not matter) through their canonical text. The aggregation is partial on
-    the map side, so a document landed many times costs one row per task.
+    do not matter) through their canonical text, grouped by its SHA-256 so the
+    shuffle moves 32 bytes per row instead of the document. The aggregation is
+    partial on the map side, so a document landed many times costs one row per
+    task.
     """
     parsed = docs.select("doc_id", "batch_id", J.parse(F.col("src")).alias("v")).where(F.col("v").isNotNull())
-    return parsed.groupBy(J.canonical(F.col("v")).alias("_doc")).agg(
+    return parsed.groupBy(F.sha2(J.canonical(F.col("v")), 256).alias("_doc")).agg(
         F.min("doc_id").alias("first_doc_id"),
         F.count(F.lit(1)).alias("copies"),
         F.countDistinct("batch_id").alias("batches"),

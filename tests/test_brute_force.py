@@ -243,3 +243,17 @@ def test_recursive_object_flatten_matches_python(spark, medium):
         if java is not None:
             want += [(_whole(j.get("id")), k, p, _canon(x)) for p, k, x in _object_paths(java, "java")]
     assert got == sorted(want)
+
+
+def test_distinct_documents_match_python(spark, medium):
+    import collections
+
+    docs = read_table(spark, medium, "device_docs")
+    got = sorted(map(tuple, devices.distinct_documents(docs).collect()))
+    groups = collections.defaultdict(list)
+    for r in docs.collect():
+        v = _lenient(r.src)
+        if v is not None:
+            groups[json.dumps(v, sort_keys=True)].append(r)
+    want = sorted((min(x.doc_id for x in rs), len(rs), len({x.batch_id for x in rs})) for rs in groups.values())
+    assert got == want
