@@ -78,9 +78,11 @@ class MemberChangeReader:
         self.offset = ConsumerOffset(spark, offsets_path, start)
 
     def read(self, pin: int) -> DataFrame:
+        """Net changes from the committed offset to ``pin``; the offset stays."""
         return net(self.log, self.offset.get(), pin)
 
     def commit(self, pin: int) -> None:
+        """Advance the committed offset to ``pin``."""
         self.offset.commit(pin)
 
 
