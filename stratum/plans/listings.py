@@ -126,10 +126,12 @@ def state_forsale_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _row_agent_facts(agents: Column) -> tuple[Column, Column]:
-    """Per row: (number of agents over all groups, whether one is a member agent)."""
-    groups = J.array_of(agents)
-    per_group = F.transform(groups, lambda g: J.array_of(g, "$.agents"))
-    n_agents = F.aggregate(per_group, F.lit(0), lambda acc, a: acc + F.coalesce(F.size(a), F.lit(0)))
+    """Per row: (whether any group has an agent, whether one is a member agent).
+
+    Both stop at the first match, so most rows read only their first group.
+    """
+    per_group = F.transform(J.array_of(agents), lambda g: J.array_of(g, "$.agents"))
+    has_agent = F.exists(per_group, lambda a: F.coalesce(F.size(a) > 0, F.lit(False)))
     member = F.exists(
         per_group,
         lambda a: F.coalesce(
@@ -137,7 +139,7 @@ def _row_agent_facts(agents: Column) -> tuple[Column, Column]:
             F.lit(False),
         ),
     )
-    return F.coalesce(n_agents, F.lit(0)), member
+    return F.coalesce(has_agent, F.lit(False)), member
 
 
 def newest_listings(properties: DataFrame, n: int = 1000) -> DataFrame:
@@ -150,17 +152,17 @@ def newest_listings(properties: DataFrame, n: int = 1000) -> DataFrame:
     by state: ``objectkey``, ``jsondata`` (objects in rank order) and ``objectcount``.
     """
     ag = J.parse(F.col("agents"))
-    n_agents, member = _row_agent_facts(ag)
+    has_agent, member = _row_agent_facts(ag)
     base = (
         properties.where(F.col("state_id").isNotNull() & (F.col("state_id") != EXCLUDED_STATE))
         .select(
             "*",
-            n_agents.alias("_n_agents"),
+            has_agent.alias("_has_agent"),
             member.alias("_member"),
             J.parse(F.col("primary_listings")).alias("_pl"),
             J.parse(F.col("builders")).alias("_builders"),
         )
-        .where(F.col("_n_agents") > 0)
+        .where(F.col("_has_agent"))
     )
     listings = explode_array(base, F.col("_pl"), pos="_idx", value="_l").where(_eligible(F.col("_l")))
     listings = listings.withColumn("_date", list_date(F.col("_l")))
