@@ -89,7 +89,7 @@ def load_batches(
     target_path: str,
     select_new: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
-    """Append each batch's new rows to the table at ``target_path``, batch by batch.
+    """Append each arriving batch's new rows to the table at ``target_path``, in order.
 
     ``select_new(existing, batch)`` picks the rows of a batch to append, given the
     table as it stood before that batch. Each batch is written to its own
@@ -110,26 +110,44 @@ def load_batches(
     return spark.read.parquet(target_path).select(*EVENT_COLUMNS)
 
 
+def backfill_batches(events_by_batch: DataFrame, cols: list[str], target_path: str) -> DataFrame:
+    """Load every landed batch at once, with the result of loading them in order.
+
+    Loading batch by batch, an event is appended unless the table as it stood
+    before its batch holds an equal value in ``cols``; and every earlier batch
+    leaves each of its values in the table, appended or already there. So an
+    event is appended exactly when a compared column is NULL (NULL never
+    matches) or its batch is the first batch holding its value. That takes one
+    aggregation and one join instead of one job per batch, each re-reading the
+    growing table. Rows with a NULL part skip the join, so they cannot pile up
+    in one task. Each batch's rows are written to its own partition; rerunning
+    rewrites the same partitions.
+    """
+    has_null = F.lit(False)
+    for c in cols:
+        has_null = has_null | F.col(c).isNull()
+    complete = events_by_batch.where(~has_null)
+    first = complete.groupBy(*cols).agg(F.min("batch_id").alias("_first"))
+    appended = (
+        complete.join(first, cols)
+        .where(F.col("batch_id") == F.col("_first"))
+        .drop("_first")
+        .unionByName(events_by_batch.where(has_null))
+    )
+    appended.write.mode("overwrite").partitionBy("batch_id").parquet(target_path)
+    return events_by_batch.sparkSession.read.parquet(target_path).select(*EVENT_COLUMNS)
+
+
 def device_events_insert_new_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load events batch by batch, appending events whose key is not yet in the table."""
+    """Load the landed batches, appending events whose key is not yet in the table."""
     path = f"{work_dir(spark, 'device_events_new_keys')}/events"
-    return load_batches(
-        spark,
-        events_with_batch(_docs(spark, sf_dir)),
-        path,
-        lambda existing, batch: insert_new_keys(existing, batch, EVENT_KEY),
-    )
+    return backfill_batches(events_with_batch(_docs(spark, sf_dir)), EVENT_KEY, path)
 
 
 def device_events_insert_new_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load events batch by batch, appending events that differ from every row."""
+    """Load the landed batches, appending events that differ from every row."""
     path = f"{work_dir(spark, 'device_events_new_rows')}/events"
-    return load_batches(
-        spark,
-        events_with_batch(_docs(spark, sf_dir)),
-        path,
-        lambda existing, batch: insert_new_rows(existing, batch, EVENT_VALUE_COLUMNS),
-    )
+    return backfill_batches(events_with_batch(_docs(spark, sf_dir)), EVENT_VALUE_COLUMNS, path)
 
 
 def device_event_key_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
