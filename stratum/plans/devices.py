@@ -16,7 +16,7 @@ from pyspark.sql.utils import AnalysisException
 from stratum.functions import json as J
 from stratum.operators.flatten import explode_array, flatten
 from stratum.operators.mutate import insert_new_keys, insert_new_rows, key_violations
-from stratum.session import read_table, work_dir
+from stratum.session import read_table, spread, work_dir
 from stratum.sources.tables import save_table
 
 # The eight readings under each event's ``v`` object, matched with this exact case.
@@ -39,7 +39,7 @@ EVENT_COLUMNS = ["doc_id", "idx", *EVENT_VALUE_COLUMNS]
 
 
 def _docs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "device_docs")
+    return spread(read_table(spark, sf_dir, "device_docs"))
 
 
 # Header fields read with a typed parse, which keeps numbers as written (4.0 stays

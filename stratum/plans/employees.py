@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stratum.functions import json as J
 from stratum.functions.temporal import dmy_date
 from stratum.operators.flatten import explode_array, flatten
-from stratum.session import read_table
+from stratum.session import read_table, spread
 
 # Default role of the employees-by-role procedure.
 DEFAULT_ROLE = "Engineer"
@@ -36,7 +36,7 @@ def parsed(docs: DataFrame) -> DataFrame:
 
 
 def _docs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return parsed(read_table(spark, sf_dir, "employee_docs"))
+    return parsed(spread(read_table(spark, sf_dir, "employee_docs")))
 
 
 def subscript_report(emp: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stratum.functions import json as J
 from stratum.operators.flatten import explode_array
 from stratum.operators.relational import any_true, ordered_array, top_n_per_group
-from stratum.session import read_table, work_dir
+from stratum.session import read_table, spread, work_dir
 from stratum.sources import export as X
 
 # States left out of the feed.
@@ -28,7 +28,7 @@ LIST_DATE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 
 def _properties(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "property_detail")
+    return spread(read_table(spark, sf_dir, "property_detail"))
 
 
 def list_date(listing: Column) -> Column:
