@@ -11,6 +11,10 @@ pre-aggregates on the map side, so a key that holds a large share of the records
 does not land whole in one task.
 
 A change feed has the payload, ``action`` and ``is_update``.
+
+When a log breaks the one-change-per-version rule and holds two records of one
+key with the same version and action, the record stored last wins: logs read with
+``with_arrival`` carry their file position in ``_arrival``, the final tie-breaker.
 """
 
 from __future__ import annotations
@@ -27,9 +31,29 @@ INSERT = "INSERT"
 DELETE = "DELETE"
 
 
-def record_order(version: str = VERSION, action: str = ACTION) -> Column:
-    """Sort key of changelog records: version, then DELETE before INSERT."""
-    return F.struct(F.col(version), F.when(F.col(action) == DELETE, 0).otherwise(1))
+ARRIVAL = "_arrival"
+
+
+def with_arrival(log: DataFrame) -> DataFrame:
+    """A changelog read from files, with each record's file and position in the file.
+
+    Must be applied to the DataFrame returned by the reader, which exposes the
+    file metadata.
+    """
+    return log.withColumn(ARRIVAL, F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
+
+
+def record_order(version: str = VERSION, action: str = ACTION, arrival: bool = False) -> Column:
+    """Sort key of changelog records: version, then DELETE before INSERT, then
+    (with ``arrival``) the position the record was stored at."""
+    parts = [F.col(version), F.when(F.col(action) == DELETE, 0).otherwise(1)]
+    if arrival:
+        parts.append(F.col(ARRIVAL))
+    return F.struct(*parts)
+
+
+def _order_of(log: DataFrame, version: str, action: str) -> Column:
+    return record_order(version, action, ARRIVAL in log.columns)
 
 
 def _image(action: str, payload: Sequence[str]) -> Column:
@@ -49,7 +73,7 @@ def state_at(
     last = (
         log.where(F.col(version_col) <= version)
         .groupBy(*key)
-        .agg(F.max_by(_image(action_col, payload), record_order(version_col, action_col)).alias("_last"))
+        .agg(F.max_by(_image(action_col, payload), _order_of(log, version_col, action_col)).alias("_last"))
     )
     return last.where(F.col("_last.action") == INSERT).select(
         *key, *[F.col(f"_last.{c}").alias(c) for c in payload]
@@ -109,7 +133,7 @@ def net_changes(
     of the new image, both flagged ``is_update``. Old and new images come from one
     aggregation over the log, so there is no self-join.
     """
-    order = record_order(version_col, action_col)
+    order = _order_of(log, version_col, action_col)
     img = _image(action_col, payload)
     per_key = (
         log.where(F.col(version_col) <= end)
@@ -161,7 +185,7 @@ def append_only(
     """Original inserts in (``start``, ``end``]: INSERT records that are not the new
     image of an update, with their values as inserted. Repeated records count once.
     """
-    window = log.where((F.col(version_col) > start) & (F.col(version_col) <= end))
+    window = log.drop(ARRIVAL).where((F.col(version_col) > start) & (F.col(version_col) <= end))
     inserts = window.where(F.col(action_col) == INSERT)
     deletes = window.where(F.col(action_col) == DELETE).select(*key, version_col)
     return inserts.join(deletes, [*key, version_col], "left_anti").drop(action_col).dropDuplicates()
@@ -182,7 +206,7 @@ def bag_copies_at(
     """
     sign = F.when(F.col(action_col) == INSERT, 1).otherwise(-1)
     return (
-        log.where(F.col(version_col) <= version)
+        log.drop(ARRIVAL).where(F.col(version_col) <= version)
         .groupBy(*row_cols)
         .agg(F.sum(sign).alias("copies"))
         .where(F.col("copies") > 0)

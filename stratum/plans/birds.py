@@ -40,7 +40,7 @@ def sightings_view_at(birds_log: DataFrame, sightings_log: DataFrame, version: i
 def bird_sightings_view(spark: SparkSession, sf_dir: str, version: int = 60) -> DataFrame:
     """Current birds joined to current sightings, with the view's column names."""
     view = sightings_view_at(
-        read_table(spark, sf_dir, "bird_log"), read_table(spark, sf_dir, "sighting_log"), version
+        C.with_arrival(read_table(spark, sf_dir, "bird_log")), read_table(spark, sf_dir, "sighting_log"), version
     )
     view.createOrReplaceTempView("bird_sightings")
     return view
@@ -64,5 +64,5 @@ def sightings_view_changes(
 def bird_sightings_changes(spark: SparkSession, sf_dir: str, start: int = 30, end: int = 60) -> DataFrame:
     """The change stream of the bird sightings view between two versions."""
     return sightings_view_changes(
-        read_table(spark, sf_dir, "bird_log"), read_table(spark, sf_dir, "sighting_log"), start, end
+        C.with_arrival(read_table(spark, sf_dir, "bird_log")), read_table(spark, sf_dir, "sighting_log"), start, end
     )

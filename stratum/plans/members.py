@@ -38,7 +38,7 @@ FEE_DIGITS = 3
 
 
 def _log(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "member_log")
+    return C.with_arrival(read_table(spark, sf_dir, "member_log"))
 
 
 def members_at(log: DataFrame, version: int = CURRENT) -> DataFrame:

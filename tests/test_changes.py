@@ -150,3 +150,12 @@ def test_pinned_reads_advance_the_offset_only_on_commit(spark, scratch):
     first = pinned_read(reader, 5)
     assert sorted(r.id for r in first.collect()) == [1, 2]
     assert [(r.id, r.action) for r in reader.read(8).collect()] == [(1, "DELETE")]
+
+
+def test_the_record_stored_last_wins_a_same_version_tie(spark, scratch):
+    rows = [(1, "first", 1, "INSERT"), (1, "second", 1, "INSERT"), (2, "x", 1, "INSERT"), (2, "x", 2, "DELETE")]
+    spark.createDataFrame(rows, LOG).coalesce(1).write.parquet(f"{scratch}/log")
+    log = C.with_arrival(spark.read.parquet(f"{scratch}/log"))
+    assert [tuple(r) for r in C.state_at(log, ["id"], ["name"], 2).collect()] == [(1, "second")]
+    assert _feed(C.net_changes(log, ["id"], ["name"], 0, 2)) == [(1, "second", "INSERT", False)]
+    assert C.append_only(log, ["id"], 0, 2).count() == 3

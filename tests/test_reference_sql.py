@@ -1,5 +1,7 @@
 """Jobs compared with reference SQL written independently and run in DuckDB."""
 
+import os
+
 import pytest
 
 from stratum.plans import birds, documents_sql, employees, listings, members, members_sql, signups, devices
@@ -34,14 +36,41 @@ CASES = {
 
 
 @pytest.fixture(scope="module")
-def con(medium):
-    return duck(medium)
+def connections(data_root):
+    return {}
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_equals_reference_sql(spark, medium, con, name):
+def test_job_equals_reference_sql(spark, data_root, connections, folder, name):
+    """Each job at medium scale and on the odd tables (NULLs, repeated rows and keys)."""
+    path = os.path.join(data_root, folder)
+    if folder not in connections:
+        connections[folder] = duck(path)
     job, sql = CASES[name]
-    got = bag(tuple(r) for r in job(spark, medium).collect())
-    want = bag(con.execute(sql).fetchall())
+    got = bag(tuple(r) for r in job(spark, path).collect())
+    want = bag(connections[folder].execute(sql).fetchall())
+    skip = _ambiguous_ids(connections[folder], name)
+    if skip:
+        got = [r for r in got if r[0] not in skip]
+        want = [r for r in want if r[0] not in skip]
     assert len(got) == len(want)
     assert got == want
+
+
+def _ambiguous_ids(con, name):
+    """Ids with two records of one version and action but different payloads.
+
+    The jobs let the record stored last win; SQL over a view has no stored order,
+    so rows of these ids are left out of the comparison.
+    """
+    if name.startswith("bird_"):
+        table, payload = "bird_log", "common, class"
+    elif name.startswith(("member", "fee_")):
+        table, payload = "member_log", "name, fee"
+    else:
+        return set()
+    rows = con.execute(
+        f"SELECT id FROM {table} GROUP BY id, _version, _action HAVING count(DISTINCT ({payload})) > 1"
+    ).fetchall()
+    return {r[0] for r in rows}
