@@ -10,7 +10,17 @@ from zoneinfo import ZoneInfo
 from stratum.plans import devices, documents, employees, staging
 from stratum.session import read_table
 
+import os
+
+import pytest
+
 LA, NY = ZoneInfo("America/Los_Angeles"), ZoneInfo("America/New_York")
+
+
+@pytest.fixture(params=["sf0.01", "odd"])
+def medium(request, data_root):
+    """The medium tables and the odd ones (NULLs, repeated rows and keys)."""
+    return os.path.join(data_root, request.param)
 TS = re.compile(r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?(Z|[+-]\d{2}:\d{2})?$")
 
 
