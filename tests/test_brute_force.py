@@ -267,3 +267,74 @@ def test_distinct_documents_match_python(spark, medium):
             groups[json.dumps(v, sort_keys=True)].append(r)
     want = sorted((min(x.doc_id for x in rs), len(rs), len({x.batch_id for x in rs})) for rs in groups.values())
     assert got == want
+
+
+def _written_number(src, field):
+    m = re.search(r'"' + field + r'"\s*:\s*(-?[0-9.]+|"[^"]*")', src)
+    if not m:
+        return None
+    t = m.group(1)
+    return t[1:-1] if t.startswith('"') else t
+
+
+def test_events_table_matches_python(spark, medium):
+    docs = read_table(spark, medium, "device_docs")
+    got = sorted(map(tuple, devices.events(docs).collect()), key=str)
+    want = []
+    for row in docs.collect():
+        v = _lenient(row.src)
+        if not isinstance(v, dict) or not isinstance(v.get("events"), list):
+            continue
+        dt = v.get("device_type")
+        ver = v.get("version")
+        ver_text = ver if isinstance(ver, str) or ver is None else _written_number(row.src, "version")
+        for i, e in enumerate(v["events"]):
+            e = e if isinstance(e, dict) else {}
+            r = e.get("v") if isinstance(e.get("v"), dict) else {}
+            want.append((row.doc_id, i, _text(dt), ver_text, _whole(e.get("f")), _text(e.get("rv")), _whole(e.get("t")),
+                         *[_whole(r.get(k)) for k in devices.READINGS], _whole(e.get("vd")), _whole(e.get("z"))))
+    assert got == sorted(want, key=str)
+
+
+def test_key_violations_match_python(spark, medium):
+    import collections
+
+    docs = read_table(spark, medium, "device_docs")
+    events = devices.events(docs).select("device_type", "rv").collect()
+    counts = collections.Counter((r.device_type, r.rv) for r in events)
+    want = sorted(
+        ((k[0], k[1], "null_key" if None in k else "duplicate", n) for k, n in counts.items() if None in k or n > 1),
+        key=str,
+    )
+    got = sorted(map(tuple, devices.key_violations(devices.events(docs), devices.EVENT_KEY).collect()), key=str)
+    assert got == want
+
+
+def test_certification_entries_match_python(spark, medium):
+    docs, parsed = _employee_docs(spark, medium)
+    got = sorted((r.id, r.key, r.idx, _canon(json.loads(r.value))) for r in employees.certification_entries(employees.parsed(docs)).collect())
+    want = []
+    for j in parsed:
+        c = j.get("certifications")
+        if isinstance(c, dict):
+            want += [(_whole(j.get("id")), k, None, _canon(x)) for k, x in c.items()]
+    assert got == sorted(want)
+
+
+def test_cities_export_round_trips(spark, medium):
+    groups = read_table(spark, medium, "city_groups")
+    got = sorted(map(tuple, documents.cities_flatten_unload(spark, medium).collect()), key=str)
+    want = []
+    for r in groups.collect():
+        if r.country is None or not r.country.city:
+            continue
+        want += [(r.continent, r.country.name, c) for c in r.country.city]
+    assert got == sorted(want, key=str)
+
+
+def test_landing_export_round_trips(spark, medium):
+    raw = [json.loads(r.raw) for r in read_table(spark, medium, "staging_docs").collect()]
+    for compression in ("gzip", "none"):
+        back = [json.loads(r.doc) for r in documents.landing_json_export(spark, medium, compression).collect()]
+        key = lambda d: json.dumps(d, sort_keys=True)
+        assert sorted(map(key, back)) == sorted(map(key, raw))

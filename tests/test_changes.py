@@ -159,3 +159,19 @@ def test_the_record_stored_last_wins_a_same_version_tie(spark, scratch):
     assert [tuple(r) for r in C.state_at(log, ["id"], ["name"], 2).collect()] == [(1, "second")]
     assert _feed(C.net_changes(log, ["id"], ["name"], 0, 2)) == [(1, "second", "INSERT", False)]
     assert C.append_only(log, ["id"], 0, 2).count() == 3
+
+
+def test_context_view_changes_ignore_fee_and_stamp_the_reader(spark, medium):
+    import datetime as dt
+
+    from stratum.plans import members as M
+    from stratum.session import read_table
+
+    log = C.with_arrival(read_table(spark, medium, "member_log"))
+    at = dt.datetime(2024, 1, 2, 3, 4, 5)
+    got = M.context_view_changes_of(log, 0, 60, F.lit("tester"), F.lit(at).cast("timestamp"))
+    rows = got.collect()
+    assert {(r.reader, r.read_at) for r in rows} == {("tester", at)}
+    current = sorted(map(tuple, M.members_at(log, 60).select("id", "name").collect()))
+    assert sorted((r.id, r.name) for r in rows) == current
+    assert {r.action for r in rows} == {"INSERT"}
