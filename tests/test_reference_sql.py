@@ -4,7 +4,18 @@ import os
 
 import pytest
 
-from stratum.plans import birds, documents_sql, employees, listings, members, members_sql, signups, devices
+from stratum.plans import (
+    birds,
+    birds_sql,
+    devices,
+    documents_sql,
+    employees,
+    listings,
+    members,
+    members_sql,
+    signups,
+    signups_sql,
+)
 from tests.reference import bag, duck
 
 CASES = {
@@ -19,9 +30,9 @@ CASES = {
     "member_constraint_violations": (members.member_constraint_violations, members_sql.MEMBER_CONSTRAINT_VIOLATIONS_SQL),
     "fee_add_one_function": (members.fee_add_one_function, members_sql.FEE_ADD_ONE_FUNCTION_SQL),
     "member_signup_lateral": (members.member_signup_lateral, members_sql.MEMBER_SIGNUP_LATERAL_SQL),
-    "signup_date_shifts": (signups.signup_date_shifts, members_sql.SIGNUP_DATE_SHIFTS_SQL),
-    "bird_sightings_view": (birds.bird_sightings_view, members_sql.BIRD_SIGHTINGS_VIEW_SQL),
-    "bird_sightings_changes": (birds.bird_sightings_changes, members_sql.BIRD_SIGHTINGS_CHANGES_SQL),
+    "signup_date_shifts": (signups.signup_date_shifts, signups_sql.SIGNUP_DATE_SHIFTS_SQL),
+    "bird_sightings_view": (birds.bird_sightings_view, birds_sql.BIRD_SIGHTINGS_VIEW_SQL),
+    "bird_sightings_changes": (birds.bird_sightings_changes, birds_sql.BIRD_SIGHTINGS_CHANGES_SQL),
     "property_listing_rows": (listings.property_listing_rows, documents_sql.PROPERTY_LISTING_ROWS_SQL),
     "property_agent_rows": (listings.property_agent_rows, documents_sql.PROPERTY_AGENT_ROWS_SQL),
     "property_member_flags": (listings.property_member_flags, documents_sql.PROPERTY_MEMBER_FLAGS_SQL),
