@@ -50,8 +50,8 @@ def start_upsert(
 ) -> StreamingQuery:
     """Keep a keyed table current from a stream of documents.
 
-    ``prepare(batch)`` returns the batch's valid rows and its quarantined rows.
-    Each batch keeps, per key, the row with the highest ``order`` and writes those
+    ``prepare(batch)`` returns the batch's valid rows and its quarantined rows; the
+    batch is read once and kept while both are written. Each batch keeps, per key, the row with the highest ``order`` and writes those
     rows as its batch of the table; quarantined rows go beside it. The table is
     read with ``upsert_table``, which keeps the highest ``order`` per key over all
     committed batches, so the result does not depend on batch boundaries.
@@ -61,11 +61,15 @@ def start_upsert(
         if batch.isEmpty():
             return
         spark = batch.sparkSession
-        valid, quarantined = prepare(batch)
-        winners = B.latest_by_key(valid, key, order, payload)
-        B.write_batch(winners, f"{table_path}/rows", batch_id)
-        B.write_batch(quarantined, f"{table_path}/quarantine", batch_id)
-        B.commit(spark, f"{table_path}/_commits", batch_id)
+        batch.persist()
+        try:
+            valid, quarantined = prepare(batch)
+            winners = B.latest_by_key(valid, key, order, payload)
+            B.write_batch(winners, f"{table_path}/rows", batch_id)
+            B.write_batch(quarantined, f"{table_path}/quarantine", batch_id)
+            B.commit(spark, f"{table_path}/_commits", batch_id)
+        finally:
+            batch.unpersist()
 
     return _start(stream, handle, checkpoint, trigger, name)
 
