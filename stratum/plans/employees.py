@@ -298,27 +298,38 @@ def employees_relation(emp: DataFrame) -> DataFrame:
     return emp.select("id", "name", F.col("designation").alias("role"))
 
 
+# The table procedure as one statement: the table and the role are parameters, so
+# the table is chosen when the statement runs. SQL callers run it with
+# EXECUTE IMMEDIATE <statement> USING '<table>', '<role>'.
+ROWS_WITH_ROLE_STATEMENT = (
+    "SELECT CAST(id AS BIGINT) AS id, CAST(name AS STRING) AS name, CAST(role AS STRING) AS role "
+    "FROM IDENTIFIER(?) WHERE role = ?"
+)
+
+
 def rows_with_role(spark: SparkSession, table: str, role: str = DEFAULT_ROLE) -> DataFrame:
     """Table procedure: rows of the table named ``table`` whose role is ``role``.
 
     The table is resolved by name when called; the comparison is exact, and a NULL
     role never matches. The result always has the schema id, name, role.
     """
-    return spark.sql(
-        "SELECT CAST(id AS BIGINT) AS id, CAST(name AS STRING) AS name, "
-        "CAST(role AS STRING) AS role FROM IDENTIFIER(:table) WHERE role = :role",
-        args={"table": table, "role": role},
-    )
+    return spark.sql(ROWS_WITH_ROLE_STATEMENT, args=[table, role])
+
+
+def rows_with_role_from_sql(spark: SparkSession, table: str, role: str = DEFAULT_ROLE) -> DataFrame:
+    """The same procedure called from SQL text, with the table chosen at call time."""
+    statement = ROWS_WITH_ROLE_STATEMENT.replace("'", "''")
+    return spark.sql(f"EXECUTE IMMEDIATE '{statement}' USING :table, :role", args={"table": table, "role": role})
 
 
 def register_rows_with_role(
     spark: SparkSession, table: str = EMPLOYEES_VIEW, function_name: str = "rows_with_role"
 ) -> None:
-    """Make the procedure callable from SQL as ``function_name(role)`` over ``table``.
+    """Register ``function_name(role)``, a SQL table function over ``table``.
 
-    A SQL table function cannot take a table name as an argument, so the table is
-    chosen when the function is registered; ``rows_with_role`` takes it at call
-    time. ``SELECT * FROM rows_with_role('Engineer')`` returns the same rows as
+    A SQL table function cannot take a table name as an argument, so this one is
+    bound to a table when registered; ``ROWS_WITH_ROLE_STATEMENT`` run with
+    EXECUTE IMMEDIATE takes the table at call time. ``SELECT * FROM rows_with_role('Engineer')`` returns the same rows as
     ``rows_with_role(spark, table, "Engineer")``.
     """
     spark.sql(
