@@ -87,6 +87,9 @@ def test_feed_export_round_trips_text_byte_for_byte(spark, scratch):
     back = sorted((r.seq, r.var) for r in V.feed_unloaded(spark, out).collect())
     assert [v for _, v in back][:3] == docs[:3]
     assert len(back) == 4
+    import glob
+
+    assert len(glob.glob(f"{out}/batch=*")) == 1
 
 
 def test_changelog_copy_survives_restart_and_peek_does_not_consume(spark, scratch):
