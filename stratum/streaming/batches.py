@@ -48,11 +48,17 @@ def committed(spark: SparkSession, commits_path: str) -> DataFrame:
 
 
 def read_committed(
-    spark: SparkSession, table_path: str, commits_path: str, schema: str | None = None
+    spark: SparkSession,
+    table_path: str,
+    commits_path: str,
+    schema: str | None = None,
+    commits: DataFrame | None = None,
 ) -> DataFrame:
     """Rows of the committed batches of a batch-written Parquet table.
 
-    The join on the batch column prunes the folders of uncommitted batches.
+    The join on the batch column prunes the folders of uncommitted batches. Pass
+    the same ``commits`` (from ``committed``, listed once when created) to the
+    reads of several tables fed by one stream to see them at one point in time.
     """
     try:
         reader = spark.read
@@ -63,7 +69,9 @@ def read_committed(
         if schema is None:
             raise
         return spark.createDataFrame([], schema)
-    return rows.join(committed(spark, commits_path), BATCH_COLUMN, "left_semi")
+    if commits is None:
+        commits = committed(spark, commits_path)
+    return rows.join(commits, BATCH_COLUMN, "left_semi")
 
 
 def latest_by_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], payload: Sequence[str]) -> DataFrame:
