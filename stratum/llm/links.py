@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratum.session import work_dir
-from stratum.sources.tables import save_table
+from stratum.llm.stages import written
 
 FOUND = pa.schema([("id", pa.int64()), ("links", pa.int64()), ("root", pa.int64())])
 
@@ -99,14 +98,14 @@ def connected(edges: DataFrame, name: str) -> DataFrame:
     smallest id. Every turn is written to the shared folder, so no turn depends on executors
     that ran earlier ones. Ids without an edge to another id have no row.
     """
-    spark, folder, turn, seen = edges.sparkSession, work_dir(edges.sparkSession, name), 0, None
+    seen = None
     edges = edges.where("id != root").select(F.greatest("id", "root").alias("u"), F.least("id", "root").alias("v")).distinct()
     while True:
-        edges = save_table(edges, f"{folder}/edges-{turn}")
+        edges = written(edges, name)
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == seen or not state[0]:
             return edges.select(F.col("u").alias("id"), F.col("v").alias("component"))
-        seen, turn = state, turn + 1
+        seen = state
         both = edges.union(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
         edges = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
@@ -118,7 +117,7 @@ def connected(edges: DataFrame, name: str) -> DataFrame:
 def summarise(classes: DataFrame, found: DataFrame, name: str) -> DataFrame:
     """``classes`` (``id``, ``copies`` and more) with ``n_links``, the rows other than itself
     that a row of the class is linked with, and ``component``, the smallest id connected with it."""
-    found = save_table(found, work_dir(found.sparkSession, name))
+    found = written(found, name)
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     components = connected(found.select("id", "root"), name)
     joined = classes.join(links, "id", "left").join(components, "id", "left")

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm.links import compare_groups, none_shared_before, summarise
-from stratum.session import read_table, work_dir
-from stratum.sources.tables import save_table
+from stratum.llm.stages import written
+from stratum.session import read_table
 
 #: Words of a shingle.
 SHINGLE = 5
@@ -147,8 +147,7 @@ def link_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     Documents of the same words count as one with copies. Rows without an id and texts without
     words link with nothing. Rows that repeat an id take part with all their texts.
     """
-    spark = docs.sparkSession
-    prints = save_table(fingerprints(docs), work_dir(spark, "fingerprints"))
+    prints = written(fingerprints(docs), "fingerprints")
     first = F.min(F.struct("id", "bands"))
     classes = prints.groupBy("digest").agg(first.alias("first"), F.count("*").alias("copies"))
     classes = classes.select("digest", "first.id", "copies", "first.bands")

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from stratum.llm.stages import written
 from stratum.session import read_table
 
 #: Words of a window.
@@ -72,8 +73,8 @@ def _settle(hashes: list[np.ndarray], ids: np.ndarray, at: np.ndarray, first_too
     same[1:] = np.all([h[1:] == h[:-1] for h in hashes], axis=0)
     first = np.maximum.accumulate(np.where(same, 0, np.arange(len(at))))
     repeated = same & ((ids != ids[first]) | (at != at[first]))
-    own = ids * np.int64(0x9E3779B97F4A7C1) ^ at * np.int64(0x5851F42D4C957F2D)
-    keys = np.where(repeated, own, hashes[0])
+    keys = np.where(repeated, ids * np.int64(0x9E3779B97F4A7C1), hashes[0])
+    hashes[1:] = [np.where(repeated, 0, h >> 32).astype(np.int32) for h in hashes[1:]]
     if first_too:
         repeated[:-1] |= same[1:]
     columns = {"key": keys} | {"second": h for h in hashes[1:]} | {"id": ids, "at": at.astype(np.int32), "repeated": repeated}
@@ -100,7 +101,7 @@ def _hashed(docs: DataFrame, starts: Callable[[np.ndarray, int], np.ndarray], le
             if ids:
                 yield _settle([np.concatenate(h) for h in hashes], np.concatenate(ids), np.concatenate(all_at), first_too)
 
-    return docs.mapInArrow(run, "key long, " + "second long, " * (functions - 1) + "id long, at int, repeated boolean")
+    return docs.mapInArrow(run, "key long, " + "second int, " * (functions - 1) + "id long, at int, repeated boolean")
 
 
 def repeated_starts(docs: DataFrame) -> DataFrame:
@@ -112,6 +113,7 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
     anchors = _hashed(known, lambda _, n: anchor_places(n), ANCHOR, functions=1, first_too=True)
     times = F.count("*").over(Window.partitionBy("key"))
     shared = anchors.withColumn("times", times).where("times > 1 or repeated").groupBy("id").agg(F.collect_list("at").alias("places"))
+    shared = written(shared, "shared-anchors")
     around = docs.join(shared, docs["doc_id"] == shared["id"], "left").where("places is not null and text is not null")
     windows = _hashed(around.select("doc_id", "text", "places"), near_anchors, WINDOW, functions=2, first_too=False)
     # Equal rows tie at the same place and do not repeat each other.
@@ -147,7 +149,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             yield pa.record_batch([pa.array(c, f.type) if isinstance(c, list) else c for c, f in zip(columns, out, strict=True)], schema=out)
 
     docs = docs.select("doc_id", "text")
-    starts = repeated_starts(docs)
+    starts = written(repeated_starts(docs), "repeated-starts")
     marked = docs.join(starts, docs["doc_id"] == starts["id"], "left").select("doc_id", "text", "places")
     return marked.mapInArrow(run, "doc_id long, n_words long, n_removed long, text string")
 
