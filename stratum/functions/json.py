@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Union[Column, str]
 
-# Reader option that accepts numbers written with leading zeros, such as 0123.
-LENIENT_JSON = {"allowNumericLeadingZeros": "true"}
+# Reader options: numbers may have leading zeros, such as 0123; all else is as JSON defines it.
+LENIENT_JSON = {"allowNumericLeadingZeros": "true", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A whole number: optional sign, then digits.
 WHOLE_NUMBER_TEXT = r"^[+-]?[0-9]+$"
@@ -35,6 +35,34 @@ def parse(text: ColumnOrName, lenient: bool = True) -> Column:
     return F.try_parse_json(_col(text))
 
 
+def is_one_value(text: ColumnOrName, lenient: bool = True) -> Column:
+    """Whether a text is a single JSON value, with nothing after it.
+
+    A parser stops at the end of the first value. As the first of two elements of an
+    array, a value is only followed by the second if nothing else is in between.
+    """
+    pair = parse(F.concat(F.lit("["), _col(text), F.lit(',"<end>"]')), lenient)
+    second, third = F.try_variant_get(pair, "$[1]", "string"), F.try_variant_get(pair, "$[2]", "variant")
+    return F.coalesce((second == "<end>") & third.isNull(), F.lit(False))
+
+
+def nesting(v: ColumnOrName) -> Column:
+    """How many arrays and objects lie inside one another, at most."""
+    no_text = F.regexp_replace(F.to_json(_col(v)), r'"(?:[^"\\]++|\\.)*+"', "")
+    brackets = F.split(F.regexp_replace(no_text, r"[^\[\]{}]", ""), "")
+    start = F.struct(F.lit(0).alias("now"), F.lit(0).alias("most"))
+
+    def step(at: Column, bracket: Column) -> Column:
+        now = at["now"] + F.when(bracket.isin("[", "{"), 1).when(bracket.isin("]", "}"), -1).otherwise(0)
+        return F.struct(now.alias("now"), F.greatest(at["most"], now).alias("most"))
+
+    return F.aggregate(brackets, start, step, lambda at: at["most"])
+
+
+def _is_boolean(v: ColumnOrName, path: str) -> Column:
+    return F.schema_of_variant(F.try_variant_get(_col(v), path, "variant")) == "BOOLEAN"
+
+
 def get(v: ColumnOrName, path: str = "$", type_: str = "variant") -> Column:
     """The value at ``path`` cast to ``type_``; NULL when absent or not castable."""
     return F.try_variant_get(_col(v), path, type_)
@@ -51,7 +79,8 @@ def whole(v: ColumnOrName, path: str = "$") -> Column:
     JSON numbers and numeric text are accepted; fractions round half up, going
     through ``decimal(38,0)`` so large values never lose digits.
     """
-    return F.try_variant_get(_col(v), path, "decimal(38,0)").try_cast("bigint")
+    number = F.try_variant_get(_col(v), path, "decimal(38,0)").try_cast("bigint")
+    return F.when(~_is_boolean(v, path), number)
 
 
 def whole_strict(v: ColumnOrName, path: str = "$") -> Column:
@@ -66,7 +95,7 @@ def whole_strict(v: ColumnOrName, path: str = "$") -> Column:
 
 def boolean(v: ColumnOrName, path: str = "$") -> Column:
     """The value at ``path`` as a Boolean; NULL when absent or not Boolean."""
-    return F.try_variant_get(_col(v), path, "boolean")
+    return F.when(_is_boolean(v, path), F.try_variant_get(_col(v), path, "boolean"))
 
 
 def json_text(v: ColumnOrName) -> Column:

@@ -14,7 +14,8 @@ A change feed has the payload, ``action`` and ``is_update``.
 
 When a log breaks the one-change-per-version rule and holds two records of one
 key with the same version and action, the record stored last wins: logs read with
-``with_arrival`` carry their file position in ``_arrival``, the final tie-breaker.
+``with_arrival`` carry their file position in ``_arrival``, the final tie-breaker. In
+other logs the record with the greatest payload wins, NULL being lowest.
 """
 
 from __future__ import annotations
@@ -52,8 +53,10 @@ def record_order(version: str = VERSION, action: str = ACTION, arrival: bool = F
     return F.struct(*parts)
 
 
-def _order_of(log: DataFrame, version: str, action: str) -> Column:
-    return record_order(version, action, ARRIVAL in log.columns)
+def _order_of(log: DataFrame, version: str, action: str, payload: Sequence[str] = ()) -> Column:
+    if ARRIVAL in log.columns:
+        return record_order(version, action, True)
+    return F.struct(record_order(version, action), *[F.col(c) for c in payload])
 
 
 def _image(action: str, payload: Sequence[str]) -> Column:
@@ -73,7 +76,7 @@ def state_at(
     last = (
         log.where(F.col(version_col) <= version)
         .groupBy(*key)
-        .agg(F.max_by(_image(action_col, payload), _order_of(log, version_col, action_col)).alias("_last"))
+        .agg(F.max_by(_image(action_col, payload), _order_of(log, version_col, action_col, payload)).alias("_last"))
     )
     return last.where(F.col("_last.action") == INSERT).select(
         *key, *[F.col(f"_last.{c}").alias(c) for c in payload]
@@ -133,7 +136,7 @@ def net_changes(
     of the new image, both flagged ``is_update``. Old and new images come from one
     aggregation over the log, so there is no self-join.
     """
-    order = _order_of(log, version_col, action_col)
+    order = _order_of(log, version_col, action_col, payload)
     img = _image(action_col, payload)
     per_key = (
         log.where(F.col(version_col) <= end)

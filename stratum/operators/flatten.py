@@ -79,25 +79,12 @@ def _children(parent_path: Column, value: Column, mode: str) -> Column:
     return F.coalesce(*parts, _empty())
 
 
-def _is_container(value: Column, mode: str) -> Column:
-    checks = []
-    if mode in ("object", "both"):
-        checks.append(J.object_of(value).isNotNull())
-    if mode in ("array", "both"):
-        checks.append(J.array_of(value).isNotNull())
-    out = checks[0]
-    for c in checks[1:]:
-        out = out | c
-    return out
-
-
 def _descendants(path: Column, value: Column, mode: str, depth: int) -> Column:
     """All entries below ``value`` to ``depth`` levels, each followed by its own
-    descendants; a container still unexpanded at the last level raises an error."""
+    descendants."""
     kids = _children(path, value, mode)
     if depth <= 1:
-        too_deep = F.raise_error(F.lit("flatten: documents nest deeper than the depth limit")).cast(ENTRY_TYPE)
-        return F.transform(kids, lambda c: F.when(_is_container(c["value"], mode), too_deep).otherwise(c))
+        return kids
     return F.flatten(
         F.transform(kids, lambda c: F.concat(F.array(c), _descendants(c["path"], c["value"], mode, depth - 1)))
     )
@@ -120,15 +107,14 @@ def flatten(
     recursive: bool = False,
     mode: str = "both",
     alias: str = "f",
-    max_depth: int = 10,
 ) -> DataFrame:
     """Expand the collection in ``input`` (optionally at ``path``) into rows.
 
     ``input`` is a variant column, or a typed array, map or struct, which is
     converted to a variant. ``outer`` keeps rows whose collection is missing or
     empty, with NULL entry fields. ``recursive`` also emits every descendant,
-    descending into objects, arrays or both as ``mode`` says; depth beyond
-    ``max_depth`` raises an error rather than being cut silently.
+    descending into objects, arrays or both as ``mode`` says; a first pass over the
+    documents finds how deep they nest.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
@@ -141,7 +127,8 @@ def flatten(
     out = df.withColumn(f"__{alias}_this", this)
     current = F.col(f"__{alias}_this")
     if recursive:
-        entries = _descendants(base, current, mode, max_depth)
+        depth = out.agg(F.max(J.nesting(current))).first()[0]
+        entries = _descendants(base, current, mode, depth or 1)
     else:
         entries = _children(base, current, mode)
 

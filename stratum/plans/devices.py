@@ -16,7 +16,7 @@ from pyspark.sql.utils import AnalysisException
 from stratum.functions import json as J
 from stratum.operators.flatten import explode_array, flatten
 from stratum.operators.mutate import insert_new_keys, insert_new_rows, key_violations
-from stratum.session import read_table, spread, work_dir
+from stratum.session import read_table, work_dir
 from stratum.sources.tables import save_table
 
 # The eight readings under each event's ``v`` object, matched with this exact case.
@@ -39,7 +39,7 @@ EVENT_COLUMNS = ["doc_id", "idx", *EVENT_VALUE_COLUMNS]
 
 
 def _docs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spread(read_table(spark, sf_dir, "device_docs"))
+    return read_table(spark, sf_dir, "device_docs")
 
 
 # Header fields read with a typed parse, which keeps numbers as written (4.0 stays
@@ -157,14 +157,13 @@ def device_event_key_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def parse_report(docs: DataFrame) -> DataFrame:
     """Per landing row: strict JSON (ok), JSON only with leading zeros (lenient), or bad."""
-    strict = J.parse(F.col("src"), lenient=False)
     lenient = J.parse(F.col("src"))
-    status = F.when(strict.isNotNull(), "ok").when(lenient.isNotNull(), "lenient").otherwise("bad")
+    status = F.when(J.is_one_value("src", lenient=False), "ok").when(J.is_one_value("src"), "lenient").otherwise("bad")
     return docs.select(
         "doc_id",
         "batch_id",
         status.alias("status"),
-        J.size_of(lenient, "$.events").alias("event_count"),
+        F.when(status != "bad", J.size_of(lenient, "$.events")).alias("event_count"),
         "src",
     )
 
@@ -216,3 +215,20 @@ def doc_paths(docs: DataFrame) -> DataFrame:
 def device_doc_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Recursive flatten of every landed device document."""
     return doc_paths(_docs(spark, sf_dir))
+
+
+def daily_readings(events: DataFrame) -> DataFrame:
+    """Events, errors and the mean AC voltage per device type and UTC day of ``z``.
+
+    An event that was landed again is equal in all columns and counts once.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("z") / 86_400_000).cast("int"))
+    once = events.where("z is not null").select(*EVENT_VALUE_COLUMNS).distinct()
+    return once.groupBy("device_type", day.alias("day")).agg(
+        F.count("*").alias("events"), F.sum("errs").cast("long").alias("errs"), F.avg("acv").alias("avg_acv")
+    )
+
+
+def device_daily_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily summary of all landed device readings."""
+    return daily_readings(events(_docs(spark, sf_dir)))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions import json as J
-from stratum.session import read_table, spread, work_dir
+from stratum.session import read_table, work_dir
 from stratum.sources import export as X
 from stratum.sources.tables import save_table
 
@@ -82,14 +82,13 @@ def split_events(docs: DataFrame, partitions: Optional[int] = None) -> DataFrame
         J.json_text(J.parse(F.col("event"))).alias("event"),
         F.get_json_object("event", "$.EventID").alias("event_id"),
     )
-    n = partitions or docs.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(n, "event_id")
+    return rows.hint("rebalance", "event_id")
 
 
 def customer_events_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Split every staged customer document into rows per event and write the table."""
     path = f"{work_dir(spark, 'customer_events')}/events"
-    return save_table(split_events(spread(read_table(spark, sf_dir, "customer_docs"))), path)
+    return save_table(split_events(read_table(spark, sf_dir, "customer_docs")), path)
 
 
 def stamp_ids(docs: DataFrame, path: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stratum.functions import json as J
 from stratum.functions.temporal import dmy_date
 from stratum.operators.flatten import explode_array, flatten
-from stratum.session import read_table, spread
+from stratum.session import read_table
 
 # Default role of the employees-by-role procedure.
 DEFAULT_ROLE = "Engineer"
@@ -36,7 +36,7 @@ def parsed(docs: DataFrame) -> DataFrame:
 
 
 def _docs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return parsed(spread(read_table(spark, sf_dir, "employee_docs")))
+    return parsed(read_table(spark, sf_dir, "employee_docs"))
 
 
 def subscript_report(emp: DataFrame) -> DataFrame:
@@ -211,7 +211,7 @@ def employee_java_beginner_db2(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cert_path_entries(emp: DataFrame) -> DataFrame:
     """Members of ``certifications.java``, reached with a path below the input."""
     certs = emp.select("id", J.get("v", "$.certifications").alias("certs"))
-    rows = flatten(certs, "certs", path="java", mode="both", alias="f")
+    rows = flatten(certs, "certs", path="java", mode="object", alias="f")
     return rows.select(
         "id",
         F.col("f.key").alias("key"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from stratum.functions.temporal import days_between
 from stratum.functions.udfs import register_add_one
@@ -38,7 +39,7 @@ FEE_DIGITS = 3
 
 
 def _log(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return C.with_arrival(read_table(spark, sf_dir, "member_log"))
+    return read_table(spark, sf_dir, "member_log")
 
 
 def members_at(log: DataFrame, version: int = CURRENT) -> DataFrame:
@@ -86,13 +87,12 @@ class MemberChangeReader:
         self.offset.commit(pin)
 
 
-def pinned_read(reader: MemberChangeReader, pin: int) -> DataFrame:
-    """One transaction: read the changes up to ``pin``, then commit the offset.
+def pinned_read(reader: MemberChangeReader, pin: int, path: str) -> DataFrame:
+    """One transaction: write the changes up to ``pin`` to ``path``, then commit the offset.
 
-    The read's start is fixed when it is built, so the rows returned are those
-    between the old offset and ``pin``, and the next read starts at ``pin``.
+    If the write fails, the offset stays and the next read returns the same changes.
     """
-    rows = reader.read(pin)
+    rows = save_table(reader.read(pin), path)
     reader.commit(pin)
     return rows
 
@@ -102,7 +102,39 @@ def member_changes_pinned(
 ) -> DataFrame:
     """The read of a transaction pinned at ``pin`` by a consumer at ``offset``."""
     reader = MemberChangeReader(spark, _log(spark, sf_dir), work_dir(spark, "member_offsets"), start=offset)
-    return pinned_read(reader, pin)
+    return pinned_read(reader, pin, f"{work_dir(spark, 'member_changes')}/read_to={pin}")
+
+
+def member_changes_two_consumers(
+    spark: SparkSession, sf_dir: str, paces: tuple[tuple[str, tuple[int, ...]], ...] = (("fast", (10, 20, 30, 40, 50, 60)), ("slow", (30, 60)))
+) -> DataFrame:
+    """What two consumers of the change stream see, each reading at its own pace from its own offset."""
+    log, base = _log(spark, sf_dir), work_dir(spark, "member_consumers")
+    for consumer, pins in paces:
+        reader = MemberChangeReader(spark, log, f"{base}/offsets/{consumer}")
+        for pin in pins:
+            pinned_read(reader, pin, f"{base}/seen/consumer={consumer}/read_to={pin}")
+    seen = spark.read.parquet(f"{base}/seen")
+    return seen.select("consumer", F.col("read_to").cast("long").alias("read_to"), "id", "name", "fee", "action", "is_update")
+
+
+def history(log: DataFrame) -> DataFrame:
+    """Which values each member had, from which version to which.
+
+    A version's records are settled first, so a window holds at most one row per version
+    of a member. A stretch ends with other values or a removal; the current one is open.
+    """
+    present = F.max(F.when(F.col("_action") == C.INSERT, F.struct(*PAYLOAD)))
+    settled = log.groupBy("id", "_version").agg(present.alias("now"))
+    order = Window.partitionBy("id").orderBy("_version")
+    changed = settled.withColumn("before", F.lag("now").over(order)).where(~F.col("now").eqNullSafe(F.col("before")))
+    ended = changed.withColumn("valid_to", F.lead("_version").over(order)).where("now is not null")
+    return ended.select("id", "now.name", "now.fee", F.col("_version").alias("valid_from"), "valid_to")
+
+
+def member_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The history table of all members, written and read back."""
+    return save_table(history(_log(spark, sf_dir)), f"{work_dir(spark, 'member_history')}/members")
 
 
 def member_changes_append_only(spark: SparkSession, sf_dir: str, start: int = 0, end: int = 60) -> DataFrame:

@@ -42,16 +42,3 @@ def table_path(spark: SparkSession, sf_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, sf_dir: str, name: str):
     """Read the Parquet table ``name`` stored in the folder ``sf_dir``."""
     return spark.read.parquet(table_path(spark, sf_dir, name))
-
-
-def spread(df, min_partitions: int | None = None):
-    """Give CPU-heavy work at least one partition per core.
-
-    A large input arrives in many file splits and passes through unchanged. A small
-    one may be a single split (one Parquet row group is one task); it is spread
-    round-robin, so parsing and flattening documents does not run on one core.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

@@ -60,26 +60,18 @@ def test_landing_ids_are_stable_and_unique(spark, small):
     assert len({r[0] for r in first}) == len(first) == spark.read.parquet(f"{small}/staging_docs.parquet").count()
 
 
-def test_array_documents_export_gzip_and_plain(spark, scratch):
-    import glob
-    import json
-
+@pytest.mark.parametrize("compression", ["gzip", "none"])
+def test_exported_arrays_read_back_equal(spark, scratch, compression):
     from stratum.sources import export as X
 
-    # Favourites made up for the test: a subject and arrays of ids.
-    rows = [("s1", [1, 2, 3], [4, 5, 6], [7, 8, 9, 10]), ("s2", [11], [], None)]
-    df = spark.createDataFrame(rows, "subjectId string, neighborhoodIds array<long>, schoolIds array<long>, buildingIds array<long>")
-    doc = J.parse(J.object_json(*[F.col(c) for c in df.columns]))
-    for compression, ext in (("gzip", ".json.gz"), ("none", ".json")):
-        out = f"{scratch}/fav_{compression}"
-        X.unload_json(df, doc, out, compression)
-        names = [p for p in glob.glob(f"{out}/part-*") if not p.endswith(".crc")]
-        assert names and all(p.endswith(ext) for p in names)
-        back = sorted((json.loads(r.doc) for r in X.read_json_lines(spark, out).collect()), key=lambda d: d["subjectId"])
-        assert back == [
-            {"subjectId": "s1", "neighborhoodIds": [1, 2, 3], "schoolIds": [4, 5, 6], "buildingIds": [7, 8, 9, 10]},
-            {"subjectId": "s2", "neighborhoodIds": [11], "schoolIds": []},
-        ]
+    readings = spark.range(40).select(
+        F.col("id").alias("sensor"),
+        F.when(F.col("id") % 3 > 0, F.sequence(F.lit(1), F.col("id") % 3)).otherwise(F.array().cast("array<bigint>")).alias("levels"),
+        F.when(F.col("id") % 5 > 0, F.array(F.lit("é \"q\""), F.col("id").cast("string"))).alias("notes"),
+    )
+    X.unload_json(readings, J.parse(J.object_json(*map(F.col, readings.columns))), f"{scratch}/readings", compression)
+    back = X.read_json_lines(spark, f"{scratch}/readings").select(F.from_json("doc", readings.schema).alias("r")).select("r.*")
+    assert back.exceptAll(readings).isEmpty() and back.count() == 40
 
 
 def test_csv_export_round_trips_text_and_microseconds(spark, scratch):

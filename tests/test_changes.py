@@ -147,7 +147,7 @@ def test_pinned_reads_advance_the_offset_only_on_commit(spark, scratch):
     reader = MemberChangeReader(spark, log, f"{scratch}/offsets", start=0)
     assert reader.read(5).count() == 2
     assert reader.read(5).count() == 2
-    first = pinned_read(reader, 5)
+    first = pinned_read(reader, 5, f"{scratch}/read_to_5")
     assert sorted(r.id for r in first.collect()) == [1, 2]
     assert [(r.id, r.action) for r in reader.read(8).collect()] == [(1, "DELETE")]
 

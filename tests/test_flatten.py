@@ -70,10 +70,11 @@ def test_array_mode_ignores_objects(spark):
     assert sorted((r[0], r[1]) for r in rows) == [(1, "[0]"), (1, "[0][0]"), (1, "[0][1]"), (1, "[1]")]
 
 
-def test_too_deep_documents_fail_instead_of_being_cut(spark):
-    df = _docs(spark, '{"a":{"b":{"c":{"d":1}}}}')
-    with pytest.raises(Exception):
-        flatten(df, "v", recursive=True, mode="object", max_depth=2).collect()
+@pytest.mark.parametrize("depth", [12, 25])
+def test_documents_of_any_depth(spark, depth):
+    df = _docs(spark, '{"a[{":' * depth + '"]}"' + "}" * depth, '{"a":1}')
+    rows = flatten(df, "v", recursive=True, mode="object").select("i", "f.path").collect()
+    assert len({r["path"] for r in rows if r["i"] == 0}) == depth and len(rows) == depth + 1
 
 
 def test_sibling_collections_cross_per_row_without_a_cartesian_product(spark):

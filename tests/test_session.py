@@ -1,18 +1,9 @@
-"""Session helpers: work folders under the shared folder, and spreading small inputs."""
+"""Session helpers: work folders under the shared folder, ."""
 
-from stratum.session import shared_dir, spread, work_dir
+from stratum.session import shared_dir, work_dir
 
 
 def test_work_dirs_are_new_folders_under_the_shared_folder(spark):
     base = shared_dir(spark)
     a, b = work_dir(spark, "job"), work_dir(spark, "job")
     assert a != b and a.startswith(base + "/") and b.startswith(base + "/")
-
-
-def test_spread_only_splits_inputs_with_fewer_partitions_than_cores(spark):
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(0, 100, 1, 1)
-    assert spread(one).rdd.getNumPartitions() == cores
-    many = spark.range(0, 100, 1, cores + 3)
-    assert spread(many).rdd.getNumPartitions() == cores + 3
-    assert sorted(r.id for r in spread(one).collect()) == list(range(100))
