@@ -28,7 +28,7 @@ YMD_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # then optionally Z or a +hh:mm / -hh:mm offset (a space before it is allowed).
 OFFSET_TS_TEXT = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})"
-    r"(?:\.([0-9]{1,9}))? ?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(?:\.([0-9]{1,9}))? ?(Z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00))?$"
 )
 
 UTC = "UTC"

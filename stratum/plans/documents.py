@@ -58,7 +58,7 @@ CUSTOMER_SCHEMA = (
 )
 
 
-def split_events(docs: DataFrame, partitions: Optional[int] = None) -> DataFrame:
+def split_events(docs: DataFrame) -> DataFrame:
     """One row per event of each customer document, beside the customer's header.
 
     The document text is dropped right after parsing, and the events of one large
@@ -79,7 +79,7 @@ def split_events(docs: DataFrame, partitions: Optional[int] = None) -> DataFrame
         "registration_date",
         "first_name",
         "last_name",
-        J.json_text(J.parse(F.col("event"))).alias("event"),
+        F.coalesce(J.json_text(J.parse("event")), J.json_text(F.col("event").cast("variant"))).alias("event"),
         F.get_json_object("event", "$.EventID").alias("event_id"),
     )
     return rows.hint("rebalance", "event_id")

@@ -89,3 +89,29 @@ def test_daily_readings_count_an_event_once(spark, medium):
         if r[z] is not None:
             want[r[kind], str(datetime.fromtimestamp(r[z] / 1000, timezone.utc).date())] += 1
     assert got == want
+
+
+def test_impossible_offsets_do_not_parse(spark):
+    from stratum.functions import temporal as T
+
+    texts = ["2024-01-02T03:04:05+19:00", "2024-01-02T03:04:05+10:75", "2024-01-02T03:04:05+18:00", "2024-01-02T03:04:05-07:30"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(T.offset_timestamp("t", "UTC").alias("x")).select("x.wall", "x.offset_minutes").collect()
+    assert [r["wall"] is None for r in got] == [True, True, False, False]
+    assert [r["offset_minutes"] for r in got] == [None, None, 1080, -450]
+
+
+def test_text_events_stay_text(spark):
+    from stratum.plans import documents
+
+    doc = '{"ID":1,"CustomerDetails":{"Events":[{"EventID":7},"hello \\"you\\"",3]}}'
+    rows = documents.split_events(spark.createDataFrame([(doc,)], "doc string")).collect()
+    assert sorted(r["event"] for r in rows) == ['"hello \\"you\\""', "3", '{"EventID":7}']
+
+
+def test_order_ids_are_not_rounded_from_text(spark):
+    from stratum.plans import staging
+
+    docs = [(1, '{"id":"1.5"}'), (2, '{"id":"12"}'), (3, '{"id":12}'), (4, "{}")]
+    rows = staging.fanout_orders(spark.createDataFrame(docs, "seq long, raw string")).collect()
+    assert {r["seq"]: r["id"] for r in rows} == {1: None, 2: 12, 3: 12, 4: None}
