@@ -232,9 +232,12 @@ def secrets_in(text: str, tagger: SecretTagger) -> tuple[list[Span], list[Span]]
 
 def train_on(docs: DataFrame) -> SecretTagger:
     """A tagger trained on at most SAMPLE_DOCUMENTS documents, chosen by a hash of their ids."""
+    docs = docs.where("text is not null").select(F.xxhash64("doc_id", "text").alias("order"), "doc_id", "text")
+    # The bound is found on the hashes alone, so no task sends texts that are not chosen.
+    last = docs.select("order").orderBy("order").limit(SAMPLE_DOCUMENTS).agg(F.max("order")).first()[0]
     start = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.lit(1), F.length("text") - 2 * SAMPLE_CHARS)) + 1
     piece = F.substring("text", start.cast("int"), F.lit(2 * SAMPLE_CHARS)).alias("piece")
-    chosen = docs.where("text is not null").select(F.xxhash64("doc_id").alias("order"), piece)
+    chosen = docs.where(F.col("order") <= F.lit(last)).select("order", piece)
     return train([r["piece"] for r in chosen.orderBy("order", "piece").limit(SAMPLE_DOCUMENTS).collect()])
 
 
