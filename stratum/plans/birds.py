@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.operators import changes as C
-from stratum.session import read_table
+from stratum.session import read_table, work_dir
+from stratum.streaming import batches as B
 
 BIRD_KEY = ["id"]
 BIRD_PAYLOAD = ["common", "class"]
@@ -66,3 +67,51 @@ def bird_sightings_changes(spark: SparkSession, sf_dir: str, start: int = 30, en
     return sightings_view_changes(
         C.with_arrival(read_table(spark, sf_dir, "bird_log")), read_table(spark, sf_dir, "sighting_log"), start, end
     )
+
+
+class SightingTotals:
+    """Sightings and birds counted per bird id, kept current from the view's change stream.
+
+    Each read takes the changes since the last committed version and writes what they add
+    to the totals, or take away, under the version it read to. Only the commit marker that
+    follows makes them count, so a read that fails and runs again is applied once.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.rows_path, self.commits_path = f"{path}/rows", f"{path}/_commits"
+
+    def version(self) -> int:
+        """The version up to which changes are applied; 0 before the first read."""
+        return B.committed(self.spark, self.commits_path).agg(F.max(B.BATCH_COLUMN)).first()[0] or 0
+
+    def consume(self, birds_log: DataFrame, sightings_log: DataFrame, upto: int) -> None:
+        """Apply the changes after ``version()`` up to ``upto``, if there are any versions between."""
+        since = self.version()
+        if upto <= since:
+            return
+        changes = sightings_view_changes(birds_log, sightings_log, since, upto)
+        signed = F.when(F.col("action") == C.INSERT, F.col("copies")).otherwise(-F.col("copies"))
+        added = changes.groupBy("id").agg(
+            F.sum(signed).alias("sightings"), F.sum(signed * F.coalesce("count", F.lit(0))).alias("birds")
+        )
+        B.write_batch(added, self.rows_path, upto)
+        B.commit(self.spark, self.commits_path, upto)
+
+    def table(self) -> DataFrame:
+        """The totals of every bird that has sightings."""
+        rows = B.read_committed(
+            self.spark, self.rows_path, self.commits_path, "id long, sightings long, birds long"
+        )
+        return rows.groupBy("id").agg(F.sum("sightings").alias("sightings"), F.sum("birds").alias("birds")).where(
+            "sightings > 0"
+        )
+
+
+def bird_totals_from_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sighting totals per bird after three reads of the view's change stream."""
+    totals = SightingTotals(spark, work_dir(spark, "bird_totals"))
+    birds_log = C.with_arrival(read_table(spark, sf_dir, "bird_log"))
+    for version in (20, 40, 60):
+        totals.consume(birds_log, read_table(spark, sf_dir, "sighting_log"), version)
+    return totals.table()

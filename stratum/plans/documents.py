@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from typing import Optional
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.functions import json as J
@@ -58,6 +58,9 @@ CUSTOMER_SCHEMA = (
 )
 
 
+SESSION_SCHEMA = "array<struct<CustomerDetails: struct<Events: array<struct<Type: string, Time: string, EventID: string>>>>>"
+
+
 def split_events(docs: DataFrame) -> DataFrame:
     """One row per event of each customer document, beside the customer's header.
 
@@ -91,6 +94,43 @@ def customer_events_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     return save_table(split_events(read_table(spark, sf_dir, "customer_docs")), path)
 
 
+def sessions(docs: DataFrame) -> DataFrame:
+    """The sessions in customer documents, one row for each login.
+
+    Events are ordered by time, then id. A session ends with the next logout, or stays open
+    and reaches up to the next login. Texts that are not one JSON document have no events.
+    """
+    # As the first of two elements, a document is followed by nothing else.
+    parsed = F.from_json(F.concat(F.lit("["), "doc", F.lit(",{}]")), SESSION_SCHEMA, {"allowSingleQuotes": "false"})
+    customer = docs.select("doc_id", parsed.alias("d")).where(F.size("d") == 2)
+    events = customer.select("doc_id", F.inline(F.col("d")[0]["CustomerDetails"]["Events"])).where(
+        F.col("Time").rlike(J.WHOLE_NUMBER_TEXT)
+    )
+    kind = F.upper("Type")
+    order = Window.partitionBy("doc_id").orderBy("time", "event_id")
+    placed = events.select(
+        "doc_id", F.col("Time").try_cast("bigint").alias("time"), F.col("EventID").alias("event_id"),
+        (kind == "LOGIN").alias("login"), (kind == "LOGOUT").alias("logout"),
+    ).select("*", F.row_number().over(order).alias("at"), F.count_if("login").over(order).alias("session"))
+    ended = F.min(F.when(F.col("logout"), F.struct("at", "time")))
+    found = placed.where("session > 0").groupBy("doc_id", "session").agg(
+        F.min(F.struct("at", "time", "event_id")).alias("first"), ended.alias("end"), F.max("at").alias("last")
+    )
+    return found.select(
+        "doc_id",
+        F.col("first.event_id").alias("login_event_id"),
+        F.col("first.time").alias("started_at"),
+        F.col("end.time").alias("ended_at"),
+        (F.coalesce("end.at", "last") - F.col("first.at") + 1).cast("bigint").alias("events"),
+    )
+
+
+def customer_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sessions table of current and archived customer documents."""
+    docs = [read_table(spark, sf_dir, name).select("doc_id", "doc") for name in ("customer_docs", "customer_archive")]
+    return save_table(sessions(docs[0].union(docs[1])), f"{work_dir(spark, 'customer_sessions')}/sessions")
+
+
 def stamp_ids(docs: DataFrame, path: str) -> DataFrame:
     """Give every landing row a random UUID and write the result once.
 

@@ -10,6 +10,7 @@ cut into batches.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Mapping, Optional
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +28,13 @@ VISITS_SCHEMA = "id long, dt date, seq long"
 
 def documents(batch: DataFrame) -> DataFrame:
     """Feed rows with their parsed fields and the reason to quarantine them, if any."""
-    v = J.parse(F.col("var"))
-    docs = batch.select("seq", "var", v.alias("v"))
+    v = F.when(J.is_one_value("var", lenient=False), J.parse("var", lenient=False))
+    docs = batch.select("seq", "arrived_at", "var", v.alias("v"))
     vid = J.whole_strict("v", "$.id")
     visit_text = J.text("v", "$.visit_dt")
     return docs.select(
         "seq",
+        "arrived_at",
         "var",
         vid.alias("id"),
         J.text("v", "$.fname").alias("first_name"),
@@ -47,7 +49,7 @@ def _split(docs: DataFrame, extra_problem=None) -> tuple[DataFrame, DataFrame]:
     if extra_problem is not None:
         problem = F.coalesce(problem, extra_problem)
     docs = docs.withColumn("problem", problem)
-    bad = docs.where(F.col("problem").isNotNull()).select("seq", "var", "problem")
+    bad = docs.where(F.col("problem").isNotNull()).select("seq", "arrived_at", "var", "problem")
     return docs.where(F.col("problem").isNull()), bad
 
 
@@ -94,6 +96,24 @@ def visits(spark: SparkSession, table_path: str) -> DataFrame:
     return jobs.upsert_table(spark, table_path, ["id"], ["seq"], ["dt"], VISITS_SCHEMA)
 
 
+def quarantine_report(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame:
+    """The documents that each consumer set aside, with the reason.
+
+    ``tables`` maps a consumer's name to the path of the table it keeps.
+    """
+    parts = [
+        jobs.quarantined(spark, path).select(
+            F.lit(consumer).alias("consumer"),
+            "seq",
+            F.col("arrived_at").cast("timestamp").alias("arrived_at"),
+            "var",
+            F.col("problem").alias("reason"),
+        )
+        for consumer, path in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def start_feed_unload(
     stream: DataFrame, out_path: str, checkpoint: str, trigger: Optional[Mapping] = None
 ) -> StreamingQuery:
