@@ -163,10 +163,15 @@ def object_json(*fields: Column) -> Column:
     )
 
 
+# A quoted text, or the zero fraction of a number: a match of the first is kept as it is.
+_TEXT_OR_ZERO_FRACTION = r'("(?:[^"\\]++|\\.)*+")|(?<=[0-9])\.0(?![0-9E])'
+
+
 def canonical(v: ColumnOrName) -> Column:
     """Text that is equal for equal documents: keys sorted, numbers normalised.
 
     Spark cannot compare, group or hash variants, so equality of documents goes
-    through this text.
+    through this text. 1, 1.0 and 1e0 are equal; numbers of ten million or more that are
+    written with an exponent differ from those written out.
     """
-    return F.to_json(_col(v))
+    return F.regexp_replace(F.to_json(_col(v)), _TEXT_OR_ZERO_FRACTION, "$1")

@@ -88,3 +88,11 @@ def test_object_json_omits_nulls_and_nests_documents(spark):
     df = spark.createDataFrame([(1, None, '{"k":[1,2]}')], "a int, b string, d string")
     out = df.select(J.object_json(F.col("a"), F.col("b"), J.parse("d").alias("d"))).first()[0]
     assert out == '{"a":1,"d":{"k":[1,2]}}'
+
+
+def test_canonical_numbers_compare_by_value_and_texts_exactly(spark):
+    same = ['{"a":[1,10.5]}', '{"a":[1.0,10.50]}', '{"a":[1e0,105e-1]}']
+    other = ['{"a":["1.0",10.5]}', '{"a":["1",10.5]}', '{"a":["\\"1.0",10.5]}']
+    df = spark.createDataFrame(list(enumerate(same + other)), "i int, s string").orderBy("i")
+    got = [r[0] for r in df.select(J.canonical(J.parse("s"))).collect()]
+    assert len(set(got[:3])) == 1 and len(set(got)) == 4
