@@ -141,13 +141,15 @@ def backfill_batches(events_by_batch: DataFrame, cols: list[str], target_path: s
 def device_events_insert_new_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the landed batches, appending events whose key is not yet in the table."""
     path = f"{work_dir(spark, 'device_events_new_keys')}/events"
-    return backfill_batches(events_with_batch(_docs(spark, sf_dir)), EVENT_KEY, path)
+    arrived = save_table(events_with_batch(_docs(spark, sf_dir)), f"{path}_arrived")
+    return load_batches(spark, arrived, path, lambda table, batch: insert_new_keys(table, batch, EVENT_KEY))
 
 
 def device_events_insert_new_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the landed batches, appending events that differ from every row."""
     path = f"{work_dir(spark, 'device_events_new_rows')}/events"
-    return backfill_batches(events_with_batch(_docs(spark, sf_dir)), EVENT_VALUE_COLUMNS, path)
+    arrived = save_table(events_with_batch(_docs(spark, sf_dir)), f"{path}_arrived")
+    return load_batches(spark, arrived, path, lambda table, batch: insert_new_rows(table, batch, EVENT_VALUE_COLUMNS))
 
 
 def device_event_key_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
