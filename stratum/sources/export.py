@@ -7,6 +7,7 @@ through one task. An export replaces earlier output at its path.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from typing import Optional
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,11 +44,15 @@ def _rename_written(spark: SparkSession, path: str, old_ext: str, new_ext: str)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(conf)
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("part-") and name.endswith(old_ext):
-            target = jvm.org.apache.hadoop.fs.Path(root, name[: -len(old_ext)] + new_ext)
-            fs.rename(status.getPath(), target)
+    names = [status.getPath().getName() for status in fs.listStatus(root)]
+
+    def rename(name: str) -> None:
+        target = name[: -len(old_ext)] + new_ext
+        if not fs.rename(jvm.org.apache.hadoop.fs.Path(root, name), jvm.org.apache.hadoop.fs.Path(root, target)):
+            raise OSError(f"could not rename {name} to {target} in {path}")
+
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(rename, [n for n in names if n.startswith("part-") and n.endswith(old_ext)]))
 
 
 def unload_json(
