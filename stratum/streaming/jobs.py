@@ -145,6 +145,14 @@ def start_fan_out(
     return _start(stream, handle, checkpoint, trigger, name)
 
 
+def start_refresh(
+    spark: SparkSession, refresh: Callable[[], None], checkpoint: str, trigger: Optional[Mapping] = None
+) -> StreamingQuery:
+    """Call ``refresh``, such as that of a file table, at every trigger."""
+    clock = spark.readStream.format("rate").load()
+    return _start(clock, lambda _, batch_id: refresh(), checkpoint, trigger)
+
+
 def start_unload(
     stream: DataFrame,
     out_path: str,
