@@ -19,8 +19,11 @@ from stratum.session import read_table
 
 #: Nearest pivots that describe a vector, and how many of these similar vectors share.
 NEAREST, SHARED = 8, 3
-#: Pivots: twice the square root of the number of vectors, within these bounds.
+#: Vectors to choose pivots from: twice the square root of their number, within these bounds.
 PIVOTS = (128, 16_384)
+#: No two pivots have a cosine of this or more. Otherwise a large group of similar vectors would
+#: hold many pivots, and which of them are nearest to a member would be down to noise.
+APART = 0.8
 #: Vectors of one list that a task compares with as many others.
 BLOCK = 1024
 
@@ -32,6 +35,20 @@ def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def thinned(rows: np.ndarray) -> np.ndarray:
+    """The rows, in their order, without those too similar to one that stays."""
+    kept = rows[:0]
+    for start in range(0, len(rows), BLOCK):
+        part = rows[start : start + BLOCK]
+        part = part[(part @ kept.T < APART).all(axis=1)]
+        close, own = part @ part.T >= APART, []
+        for i in range(len(part)):
+            if not close[i, own].any():
+                own.append(i)
+        kept = np.concatenate([kept, part[own]])
+    return kept
+
+
 def usable(vector: str) -> F.Column:
     """Whether a vector has a direction: components, all finite, and not all zero."""
     finite = F.forall(vector, lambda v: F.coalesce((v == v) & (F.abs(v) < float("inf")), F.lit(False)) & ~F.isnan(v))
@@ -40,7 +57,7 @@ def usable(vector: str) -> F.Column:
 
 def nearest_pivots(vectors: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
     """``vectors`` with column ``near``, the numbers of their nearest pivots. Vectors of a length
-    that no pivot has share the one number that stands for their length."""
+    without pivots share the one number that stands for their length."""
 
     @F.arrow_udf("array<long>")
     def near(embedding: pa.Array) -> pa.Array:
@@ -73,7 +90,8 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     by_length: dict[int, list] = {}
     for row in sample.to_pylist():
         by_length.setdefault(len(row), []).append(row)
-    pivots = {n: unit_rows(pa.array(rows)) for n, rows in by_length.items() if len(rows) > 2 * NEAREST}
+    pivots = {n: thinned(unit_rows(pa.array(rows))) for n, rows in by_length.items()}
+    pivots = {n: rows for n, rows in pivots.items() if len(rows) > 2 * NEAREST}
 
     def compare(left: pa.Table, right: pa.Table, group: int) -> np.ndarray:
         near = [side["near"].to_pylist() for side in (left, right)]
