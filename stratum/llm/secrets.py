@@ -212,8 +212,20 @@ def train(texts: list[str], rounds: int = 6, seed: int = 0) -> SecretTagger:
     return tagger
 
 
+def covered(start: int, end: int, spans: list[Span]) -> bool:
+    """Whether the spans together cover every character from ``start`` to ``end``."""
+    for _, a, b in sorted(spans, key=lambda s: s[1]):
+        if a <= start:
+            start = max(start, b)
+    return start >= end
+
+
 def secrets_in(text: str, tagger: SecretTagger) -> tuple[list[Span], list[Span]]:
-    """The secrets that plain patterns find, and the tagged ones outside of these."""
+    """The secrets that plain patterns find, and the tagged ones that these do not cover in full.
+
+    A pattern can end inside a secret, at a character that it does not expect; the tagged span
+    then has the whole secret.
+    """
     plain = plain_secrets(text)
     words = text.split()
     tagged = tagger.tag(words) if words else []
@@ -225,7 +237,7 @@ def secrets_in(text: str, tagger: SecretTagger) -> tuple[list[Span], list[Span]]
         start, stop = at[first][0], at[end - 1][1]
         value = text[start:stop].strip("\"'`,;:()[]{}<>")
         start = text.index(value, start) if value else start
-        if len(value) >= 6 and not any(a < start + len(value) and start < b for _, a, b in plain):
+        if len(value) >= 6 and not covered(start, start + len(value), plain):
             added.append(("assign", start, start + len(value)))
     return plain, added
 

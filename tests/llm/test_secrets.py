@@ -4,6 +4,7 @@ All passwords and keys here are made up for the tests.
 """
 
 import re
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -46,6 +47,20 @@ def test_held_out_accuracy(texts):
     assert right > 0.97 * tagged and right > 0.9 * wanted
 
 
+@pytest.mark.parametrize(
+    ("text", "words", "value"),
+    [
+        ('password = "Hunter2024!aB3x#q"', (2, 3), "Hunter2024!aB3x#q"),
+        ("token: 4f5K9dkf93 jKdf03kFd", (1, 3), "4f5K9dkf93 jKdf03kFd"),
+        ("password: hunter22", (1, 2), None),
+    ],
+)
+def test_tagged_secrets_that_patterns_find_in_part(text, words, value):
+    plain, tagged = secrets_in(text, SimpleNamespace(tag=lambda _: [words]))
+    assert plain == plain_secrets(text) != []
+    assert [text[a:b] for _, a, b in tagged] == ([value] if value else [])
+
+
 def test_rows(spark):
     rows = [(1, "password: hunter22", 0), (1, "password: hunter22", 0), (2, None, 0), (3, "", 0), (None, "word " * 50_000, 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans int")
