@@ -57,7 +57,9 @@ def usable(vector: str) -> F.Column:
 
 def nearest_pivots(vectors: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
     """``vectors`` with column ``near``, the numbers of their nearest pivots. Vectors of a length
-    without pivots share the one number that stands for their length."""
+    without pivots share the one number that stands for their length. Pivots are numbered
+    through all lengths, so vectors of different lengths share no number."""
+    starts = dict(zip(pivots, np.cumsum([0, *map(len, pivots.values())]).tolist()))
 
     @F.arrow_udf("array<long>")
     def near(embedding: pa.Array) -> pa.Array:
@@ -68,7 +70,7 @@ def nearest_pivots(vectors: DataFrame, pivots: dict[int, np.ndarray]) -> DataFra
             similar = unit_rows(embedding.take(pa.array(at))) @ pivots[n].T
             k = min(NEAREST, similar.shape[1])
             for i, own in zip(at, np.argpartition(-similar, k - 1, axis=1)[:, :k], strict=True):
-                out[i] = own.tolist()
+                out[i] = (own + starts[n]).tolist()
         return pa.array(out, pa.list_(pa.int64()))
 
     return vectors.withColumn("near", near("embedding"))
