@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from stratum.llm.parts import parts
 from stratum.llm.stages import written
 
 #: What parts words: all but Latin letters.
@@ -36,9 +37,10 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = pc.list_flatten(pc.split_pattern_regex(pc.ascii_lower(batch["text"]), BETWEEN_WORDS))
-            counts = words.value_counts()
-            yield pa.record_batch([counts.field(0), counts.field(1)], names=["word", "n"])
+            for part in parts(batch["text"]):
+                words = pc.list_flatten(pc.split_pattern_regex(pc.ascii_lower(batch["text"][part]), BETWEEN_WORDS))
+                counts = words.value_counts()
+                yield pa.record_batch([counts.field(0), counts.field(1)], names=["word", "n"])
 
     return docs.select("text").mapInArrow(count, "word string, n long").where("word != ''").groupBy("word").agg(F.sum("n").alias("n"))
 

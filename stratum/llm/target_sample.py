@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from stratum.llm.checksums import Endings
+from stratum.llm.parts import parts
 from stratum.llm.stages import written
 from stratum.session import read_table
 
@@ -29,16 +30,6 @@ from stratum.session import read_table
 BUCKETS, LONGEST = 10_000, 3
 #: What parts words: ASCII other than digits and small letters.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Bytes of text that are worked on at once, unless one text is longer.
-AT_ONCE = 4 << 20
-
-
-def in_parts(texts: pa.Array) -> Iterator[pa.Array]:
-    """The texts in runs of about ``AT_ONCE`` bytes; null as empty text."""
-    texts = texts.fill_null("")
-    part = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64)) // AT_ONCE
-    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
-    return (texts[start:end] for start, end in zip(cuts, cuts[1:]) if end > start)
 
 
 def run_buckets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -67,8 +58,9 @@ def bucket_counts(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for part in in_parts(batch["text"]):
-                for _, buckets in run_buckets(part):
+            texts = batch["text"].fill_null("")
+            for part in parts(texts):
+                for _, buckets in run_buckets(texts[part]):
                     counts += np.bincount(buckets, minlength=BUCKETS)
         filled = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": filled, "n": counts[filled]})
@@ -93,17 +85,17 @@ def weight_column(gains: np.ndarray, text: Column) -> Column:
 
     @F.arrow_udf("struct<words: long, runs: long, weight: long>")
     def weigh(texts: pa.Array) -> pa.Array:
-        rows = [np.zeros((3, 0), np.int64)]
-        for part in in_parts(texts):
-            found = np.zeros((3, len(part)), np.int64)
-            for length, (owners, buckets) in enumerate(run_buckets(part)):
-                n = np.bincount(owners, minlength=len(part))
-                found[0] += n * (length == 0)
-                found[1] += n
+        texts = texts.fill_null("")
+        found = np.zeros((3, len(texts)), np.int64)
+        for part in parts(texts):
+            words, runs, weights = found[:, part]
+            for length, (owners, buckets) in enumerate(run_buckets(texts[part])):
+                n = np.bincount(owners, minlength=len(runs))
+                words += n * (length == 0)
+                runs += n
                 sums, ends = np.concatenate([[0], np.cumsum(gains[buckets])]), np.cumsum(n)
-                found[2] += sums[ends] - sums[ends - n]
-            rows.append(found)
-        return pa.StructArray.from_arrays(list(map(pa.array, np.concatenate(rows, axis=1))), fields)
+                weights += sums[ends] - sums[ends - n]
+        return pa.StructArray.from_arrays(list(map(pa.array, found)), fields)
 
     return weigh(text)
 

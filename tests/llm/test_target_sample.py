@@ -10,8 +10,8 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from stratum.llm import target_sample
-from stratum.llm.target_sample import BUCKETS, draw_like, in_parts, run_buckets
+from stratum.llm import parts
+from stratum.llm.target_sample import BUCKETS, draw_like, run_buckets
 
 
 def plain_buckets(text):
@@ -60,11 +60,11 @@ def test_runs_of_many_different_words():
 
 
 def test_parts_hold_every_text(monkeypatch):
-    monkeypatch.setattr(target_sample, "AT_ONCE", 10)
+    monkeypatch.setattr(parts, "AT_ONCE", 10)
     texts = pa.array(["a" * n for n in (0, 3, 25, 1, 1, 9, 0)] + [None])
-    parts = list(in_parts(texts))
-    assert sum((p.to_pylist() for p in parts), []) == texts.fill_null("").to_pylist() and len(parts) > 2
-    assert list(in_parts(texts[:0])) == []
+    cut = [texts[part].to_pylist() for part in parts.parts(texts)]
+    assert sum(cut, []) == texts.to_pylist() and len(cut) > 2
+    assert parts.parts(texts[:0]) == []
 
 
 def test_odd_tables(spark):
