@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import Union
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 ColumnOrName = Union[Column, str]
@@ -17,6 +17,9 @@ ColumnOrName = Union[Column, str]
 # Reader options: numbers may have leading zeros, such as 0123; all else is as JSON defines it.
 LENIENT_JSON = {"allowNumericLeadingZeros": "true", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Whether the parser accepts objects that repeat a key.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 # A whole number: optional sign, then digits.
 WHOLE_NUMBER_TEXT = r"^[+-]?[0-9]+$"
 
@@ -26,24 +29,24 @@ def _col(c: ColumnOrName) -> Column:
 
 
 def parse(text: ColumnOrName, lenient: bool = True) -> Column:
-    """Parse JSON text into a variant; text that is not JSON gives NULL.
+    """Parse a text that is one JSON value into a variant; any other text gives NULL.
+
+    The lenient form also accepts numbers with leading zeros (``0123`` is 123). Where a key
+    repeats within an object, its last value counts.
 
-    The lenient form also accepts numbers with leading zeros (``0123`` is 123).
+    A parser stops at the end of the first value. So the text is parsed as the first of two
+    elements of an array, where nothing but a comma may follow it.
     """
-    if lenient:
-        return F.from_json(_col(text), "variant", LENIENT_JSON)
-    return F.try_parse_json(_col(text))
+    SparkSession.active().conf.set(REPEATED_KEYS, "true")
+    pair = F.concat(F.lit("["), _col(text), F.lit(',"<end>"]'))
+    pair = F.from_json(pair, "variant", LENIENT_JSON) if lenient else F.try_parse_json(pair)
+    second, third = F.try_variant_get(pair, "$[1]", "string"), F.try_variant_get(pair, "$[2]", "variant")
+    return F.when((second == "<end>") & third.isNull(), F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def is_one_value(text: ColumnOrName, lenient: bool = True) -> Column:
-    """Whether a text is a single JSON value, with nothing after it.
-
-    A parser stops at the end of the first value. As the first of two elements of an
-    array, a value is only followed by the second if nothing else is in between.
-    """
-    pair = parse(F.concat(F.lit("["), _col(text), F.lit(',"<end>"]')), lenient)
-    second, third = F.try_variant_get(pair, "$[1]", "string"), F.try_variant_get(pair, "$[2]", "variant")
-    return F.coalesce((second == "<end>") & third.isNull(), F.lit(False))
+    """Whether a text is a single JSON value, with nothing after it."""
+    return parse(text, lenient).isNotNull()
 
 
 def nesting(v: ColumnOrName) -> Column:

@@ -35,7 +35,7 @@ def _whole_numbers(path: str) -> Column:
 
 def prepare(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The favourites in a batch of documents, and the documents that name no subject."""
-    parsed = F.when(J.is_one_value("raw", lenient=False), J.parse("raw", lenient=False))
+    parsed = J.parse("raw", lenient=False)
     docs = batch.select("seq", "raw", parsed.alias("v"))
     is_text = F.schema_of_variant(J.get("v", "$.subjectId")) == "STRING"
     docs = docs.withColumn("subject_id", F.when(is_text, J.text("v", "$.subjectId")))

@@ -28,7 +28,7 @@ VISITS_SCHEMA = "id long, dt date, seq long"
 
 def documents(batch: DataFrame) -> DataFrame:
     """Feed rows with their parsed fields and the reason to quarantine them, if any."""
-    v = F.when(J.is_one_value("var", lenient=False), J.parse("var", lenient=False))
+    v = J.parse("var", lenient=False)
     docs = batch.select("seq", "arrived_at", "var", v.alias("v"))
     vid = J.whole_strict("v", "$.id")
     visit_text = J.text("v", "$.visit_dt")
