@@ -7,7 +7,7 @@ inside whole-stage code generation and never sends rows to Python.
 
 from __future__ import annotations
 
-from typing import Union
+from typing import Callable, Union
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -49,19 +49,6 @@ def is_one_value(text: ColumnOrName, lenient: bool = True) -> Column:
     return parse(text, lenient).isNotNull()
 
 
-def nesting(v: ColumnOrName) -> Column:
-    """How many arrays and objects lie inside one another, at most."""
-    no_text = F.regexp_replace(F.to_json(_col(v)), r'"(?:[^"\\]++|\\.)*+"', "")
-    brackets = F.split(F.regexp_replace(no_text, r"[^\[\]{}]", ""), "")
-    start = F.struct(F.lit(0).alias("now"), F.lit(0).alias("most"))
-
-    def step(at: Column, bracket: Column) -> Column:
-        now = at["now"] + F.when(bracket.isin("[", "{"), 1).when(bracket.isin("]", "}"), -1).otherwise(0)
-        return F.struct(now.alias("now"), F.greatest(at["most"], now).alias("most"))
-
-    return F.aggregate(brackets, start, step, lambda at: at["most"])
-
-
 def _is_boolean(v: ColumnOrName, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(_col(v), path, "variant")) == "BOOLEAN"
 
@@ -166,15 +153,49 @@ def object_json(*fields: Column) -> Column:
     )
 
 
-# A quoted text, or the zero fraction of a number: a match of the first is kept as it is.
-_TEXT_OR_ZERO_FRACTION = r'("(?:[^"\\]++|\\.)*+")|(?<=[0-9])\.0(?![0-9E])'
+# A number, where it is no part of a longer word and no key.
+NUMBER = r"(?<![\w.+-])-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?![\w.+-])(?!\s*+:)"
+
+
+def _outside_texts(text: Column, change: Callable[[Column], Column]) -> Column:
+    """JSON text with ``change`` applied to what stands between its quoted texts.
+
+    Escaped quotes and backslashes are first written by their codes, so that every quote left
+    begins or ends a text. Only short patterns run over the document, at any length.
+    """
+    plain = F.regexp_replace(F.regexp_replace(text, r"\\\\", r"\\u005c"), r'\\"', r"\\u0022")
+    pieces = F.transform(F.split(plain, '"', -1), lambda piece, i: F.when(i % 2 == 0, change(piece)).otherwise(piece))
+    return F.array_join(pieces, '"')
+
+
+def numbers_as_texts(text: ColumnOrName) -> Column:
+    """JSON text with its numbers in quotes, so that they are read exactly as written.
+
+    A parsed document keeps the value of a number, but not its notation: ``3.20`` and ``1e2`` would come
+    out as ``3.2`` and ``100.0``. Whole numbers are still read by ``whole``.
+    """
+    return _outside_texts(_col(text), lambda piece: F.regexp_replace(piece, NUMBER, '"$0"'))
+
+
+def _plain_number(number: Column) -> Column:
+    """A number without exponent and needless zeros. Beyond 20 digits on either side it is rounded to
+    a double, unless it is written as a whole number of up to 38 digits."""
+    whole = number.try_cast("decimal(38,0)").cast("string")
+    exact = F.regexp_replace(number.try_cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
+    is_exact = number.try_cast("decimal(38,18)").cast("double") == number.cast("double")
+    return F.when(number.rlike(r"^-?[0-9]{1,38}$"), whole).when(is_exact, exact).otherwise(
+        F.coalesce(F.when(number.cast("double") == F.floor(number.cast("double")), number.cast("double").try_cast("decimal(38,0)").cast("string")), number.cast("double").cast("string"))
+    )
 
 
 def canonical(v: ColumnOrName) -> Column:
-    """Text that is equal for equal documents: keys sorted, numbers normalised.
+    """Text that is equal for equal documents, and only for these: keys are sorted, and numbers
+    compare by value, so 10000000, 1e7 and 1.0E7 are equal.
 
     Spark cannot compare, group or hash variants, so equality of documents goes
-    through this text. 1, 1.0 and 1e0 are equal; numbers of ten million or more that are
-    written with an exponent differ from those written out.
+    through this text: the document without its numbers, then the numbers.
     """
-    return F.regexp_replace(F.to_json(_col(v)), _TEXT_OR_ZERO_FRACTION, "$1")
+    text = F.to_json(_col(v))
+    outside = F.array_join(F.filter(F.split(_outside_texts(text, lambda piece: piece), '"', -1), lambda _, i: i % 2 == 0), '"')
+    numbers = F.transform(F.regexp_extract_all(outside, F.lit(f"({NUMBER})")), _plain_number)
+    return F.concat(_outside_texts(text, lambda piece: F.regexp_replace(piece, NUMBER, "0")), F.lit(" "), F.array_join(numbers, ","))

@@ -216,7 +216,7 @@ def bag_copies_at(
     )
 
 
-def bag_delta(
+def bag_copies_between(
     log: DataFrame,
     row_cols: Sequence[str],
     start: int,
@@ -225,8 +225,8 @@ def bag_delta(
     version_col: str = VERSION,
     action_col: str = ACTION,
 ) -> DataFrame:
-    """Per distinct row of a keyless changelog: copies at ``start`` and ``end`` and
-    their difference (rows whose copies do not change are left out)."""
+    """Copies of each distinct row of a keyless changelog at both versions: ``copies_old`` and
+    ``copies_new``. Rows absent at both are left out. The log is read once."""
     sign = F.when(F.col(action_col) == INSERT, 1).otherwise(-1)
     per_row = (
         log.where(F.col(version_col) <= end)
@@ -238,29 +238,38 @@ def bag_delta(
     )
     old = F.greatest(F.col("_n_old"), F.lit(0))
     new = F.greatest(F.col("_n_new"), F.lit(0))
-    return per_row.select(*row_cols, old.alias("copies_old"), new.alias("copies_new")).where(
-        F.col("copies_old") != F.col("copies_new")
-    )
+    return per_row.select(*row_cols, old.alias("copies_old"), new.alias("copies_new")).where("copies_old > 0 or copies_new > 0")
 
 
-def keyed_delta(
-    log: DataFrame,
-    key: Sequence[str],
-    payload: Sequence[str],
-    start: int,
-    end: int,
-    *,
-    version_col: str = VERSION,
-    action_col: str = ACTION,
+def keyed_images(
+    log: DataFrame, key: Sequence[str], payload: Sequence[str], start: int, end: int, *, version_col: str = VERSION, action_col: str = ACTION
 ) -> DataFrame:
-    """Signed images of a keyed changelog between two versions: weight -1 for the
-    old image and +1 for the new one, for every key whose row changed."""
-    feed = net_changes(log, key, payload, start, end, version_col=version_col, action_col=action_col)
-    return feed.select(
-        *key,
-        *payload,
-        F.when(F.col("action") == INSERT, 1).otherwise(-1).alias("weight"),
+    """Per key, its rows at both versions: ``old`` and ``new``, structs of the payload, NULL where
+    the key is absent. Keys absent at both are left out. The log is read once."""
+    order, image = _order_of(log, version_col, action_col, payload), _image(action_col, payload)
+    last = log.where(F.col(version_col) <= end).groupBy(*key).agg(
+        F.max_by(image, F.when(F.col(version_col) <= start, order)).alias("old"), F.max_by(image, order).alias("new")
     )
+    present = {c: F.when(F.col(f"{c}.action") == INSERT, F.struct(*[F.col(f"{c}.{p}") for p in payload])).alias(c) for c in ("old", "new")}
+    return last.select(*key, *present.values()).where("old is not null or new is not null")
+
+
+def bag_diff(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What turns one snapshot into another, for tables without a key.
+
+    Equal rows are separate copies. Returns each distinct row whose number of copies differs, with
+    ``action`` (``INSERT`` if ``new`` has more of it, ``DELETE`` if fewer) and ``copies``, the difference.
+    NULLs are equal. Every copy counts 1 or -1, and tasks add these up before they are shuffled,
+    so a row with very many copies is no more work than others.
+    """
+    cols = [F.col(f"`{c}`") for c in old.columns]
+    signed = new.select(*cols, F.lit(1).alias("_sign")).unionAll(old.select(*cols, F.lit(-1).alias("_sign")))
+    differ = signed.groupBy(*cols).agg(F.sum("_sign").alias("_n")).where("_n != 0")
+    return differ.select(*cols, F.when(F.col("_n") > 0, INSERT).otherwise(DELETE).alias("action"), F.abs("_n").alias("copies"))
+
+
+#: Parts that the rows of one key are dealt into where a keyed table meets a keyless one.
+SALTS = 16
 
 
 def join_view_changes(
@@ -275,33 +284,26 @@ def join_view_changes(
 ) -> DataFrame:
     """Net changes of the inner join of a keyed table and a keyless table.
 
-    Counting algorithm: with K and B the two inputs at ``end`` and dK, dB their
-    signed changes since ``start``, the change of the join is
-    ``dK join B_end`` plus ``K_start join dB``, each row weighted by the product of
-    its sides' multiplicities. Weights are summed per distinct joined row and zero
-    sums dropped. Only changed rows and the rows they join with are touched.
+    One aggregation of each log gives its rows at both versions. They meet in one join, which
+    therefore knows how often a joined row stood in the view before, and how often it does now.
+    The keyless rows of a key are dealt into ``SALTS`` parts, each joined with a copy of the
+    keyed row, so a key with a large share of all rows is spread over tasks.
 
     Returns the joined columns and ``weight`` (positive: copies inserted;
     negative: copies deleted).
     """
-    d_keyed = keyed_delta(keyed_log, key, keyed_payload, start, end)
-    bag_new = bag_copies_at(bag_log, bag_cols, end).withColumnRenamed("copies", "_m")
-    keyed_old = state_at(keyed_log, key, keyed_payload, start).withColumn("_w", F.lit(1))
-    d_bag = bag_delta(bag_log, bag_cols, start, end).select(
-        *bag_cols, (F.col("copies_new") - F.col("copies_old")).alias("_m")
-    )
-    cond = [F.col(f"k.{a}") == F.col(f"b.{b}") for a, b in zip(key, bag_key)]
-    cols = [F.col(f"k.{c}") for c in [*key, *keyed_payload]] + [F.col(f"b.{c}") for c in bag_cols]
-    part1 = d_keyed.alias("k").join(bag_new.alias("b"), cond).select(
-        *cols, (F.col("k.weight") * F.col("b._m")).alias("weight")
-    )
-    part2 = keyed_old.alias("k").join(d_bag.alias("b"), cond).select(
-        *cols, (F.col("k._w") * F.col("b._m")).alias("weight")
-    )
-    out_cols = [*key, *keyed_payload, *bag_cols]
-    return (
-        part1.unionByName(part2)
-        .groupBy(*out_cols)
-        .agg(F.sum("weight").alias("weight"))
-        .where(F.col("weight") != 0)
+    salt = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt")
+    keyed = keyed_images(keyed_log, key, keyed_payload, start, end).select(*key, "old", "new", salt)
+    own = F.pmod(F.xxhash64(*bag_cols), F.lit(SALTS)).cast("int").alias("_part")
+    bag = bag_copies_between(bag_log, bag_cols, start, end).select(*bag_cols, "copies_old", "copies_new", own)
+    on = [keyed[a] == bag[b] for a, b in zip(key, bag_key)] + [F.col("_salt") == F.col("_part")]
+    before, after = F.when(F.col("old").isNotNull(), -F.col("copies_old")), F.when(F.col("new").isNotNull(), F.col("copies_new"))
+    before, after = F.coalesce(before, F.lit(0)), F.coalesce(after, F.lit(0))
+    same = F.col("old").eqNullSafe(F.col("new"))
+    # An unchanged keyed row gives one joined row, a changed one gives its old and its new one.
+    images = F.when(same, F.array(F.struct(F.col("new").alias("row"), (before + after).alias("weight")))).otherwise(
+        F.array(F.struct(F.col("old").alias("row"), before.alias("weight")), F.struct(F.col("new").alias("row"), after.alias("weight")))
     )
+    joined = keyed.join(bag, reduce(lambda a, b: a & b, on)).select(*key, *bag_cols, F.explode(images).alias("_image"))
+    rows = [F.col(f"_image.row.{c}").alias(c) for c in keyed_payload]
+    return joined.where("_image.weight != 0").select(*key, *rows, *bag_cols, F.col("_image.weight").alias("weight"))

@@ -10,27 +10,36 @@
 * ``this``  the collection that was expanded
 
 Each row's entries are computed with higher-order functions and expanded by a
-single generator, so a call adds no shuffle and no join, and a recursive flatten
-reads its input once: every child emits itself followed by its own descendants
-(a pre-order walk), in one expression whose size grows linearly with the depth. Chaining calls with different aliases gives the per-row cross
-product of sibling collections.
+single generator, so a call adds no shuffle and no join. Chaining calls with different
+aliases gives the per-row cross product of sibling collections.
+
+A recursive flatten goes down ``LEVELS`` levels at a time: every child emits itself followed by its own
+descendants, in one expression. Collections that are still closed there are written to the
+shared folder and are the next round's input. So the plan does not grow with the depth of the
+documents, and only deep ones take part in further rounds.
 """
 
 from __future__ import annotations
 
-from typing import Union
+from functools import reduce
+from typing import Callable, Union
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratum.functions import json as J
+from stratum.session import work_dir
+from stratum.sources.tables import save_table
 
 MODES = ("object", "array", "both")
 
 # Member names that print as plain ``a.b`` path steps; others print as ``['a b']``.
 PLAIN_NAME = r"^[A-Za-z0-9_]+$"
 
-ENTRY_TYPE = "struct<key:string,index:int,path:string,value:variant>"
+ENTRY_TYPE = "struct<key:string,index:int,path:string,value:variant,closed:boolean>"
+
+#: Levels of a document that one round of a recursive flatten expands.
+LEVELS = 6
 
 
 def _member_path(parent: Column, name: Column) -> Column:
@@ -48,9 +57,20 @@ def _empty() -> Column:
     return F.array().cast(f"array<{ENTRY_TYPE}>")
 
 
-def _children(parent_path: Column, value: Column, mode: str) -> Column:
-    """The entries one level below ``value`` (an empty array for scalars)."""
+def _is_open(value: Column, mode: str) -> Column:
+    """Whether ``value`` is a collection that ``mode`` expands, and has entries."""
+    sizes = [F.size(J.object_of(value))] * (mode != "array") + [F.size(J.array_of(value))] * (mode != "object")
+    return F.coalesce(*[F.when(size >= 0, size) for size in sizes], F.lit(0)) > 0
+
+
+def _children(parent_path: Column, value: Column, mode: str, last: bool) -> Column:
+    """The entries one level below ``value`` (an empty array for scalars). On the ``last`` level of a
+    round, ``closed`` marks collections left to expand."""
     parts = []
+
+    def closed(entry: Column) -> Column:
+        return (_is_open(entry, mode) if last else F.lit(False)).alias("closed")
+
     if mode in ("object", "both"):
         members = F.map_entries(J.object_of(value))
         parts.append(
@@ -61,6 +81,7 @@ def _children(parent_path: Column, value: Column, mode: str) -> Column:
                     F.lit(None).cast("int").alias("index"),
                     _member_path(parent_path, e["key"]).alias("path"),
                     e["value"].alias("value"),
+                    closed(e["value"]),
                 ),
             )
         )
@@ -73,6 +94,7 @@ def _children(parent_path: Column, value: Column, mode: str) -> Column:
                     i.alias("index"),
                     _element_path(parent_path, i).alias("path"),
                     x.alias("value"),
+                    closed(x),
                 ),
             )
         )
@@ -82,8 +104,8 @@ def _children(parent_path: Column, value: Column, mode: str) -> Column:
 def _descendants(path: Column, value: Column, mode: str, depth: int) -> Column:
     """All entries below ``value`` to ``depth`` levels, each followed by its own
     descendants."""
-    kids = _children(path, value, mode)
-    if depth <= 1:
+    kids = _children(path, value, mode, depth == 1)
+    if depth == 1:
         return kids
     return F.flatten(
         F.transform(kids, lambda c: F.concat(F.array(c), _descendants(c["path"], c["value"], mode, depth - 1)))
@@ -113,8 +135,7 @@ def flatten(
     ``input`` is a variant column, or a typed array, map or struct, which is
     converted to a variant. ``outer`` keeps rows whose collection is missing or
     empty, with NULL entry fields. ``recursive`` also emits every descendant,
-    descending into objects, arrays or both as ``mode`` says; a first pass over the
-    documents finds how deep they nest.
+    descending into objects, arrays or both as ``mode`` says, at any depth.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
@@ -122,30 +143,24 @@ def flatten(
     if not _is_variant(df, src):
         src = F.to_variant_object(src)
     this = J.get(src, _path_to_jsonpath(path), "variant") if path else src
-    base = F.lit(path or "")
-
-    out = df.withColumn(f"__{alias}_this", this)
-    current = F.col(f"__{alias}_this")
-    if recursive:
-        depth = out.agg(F.max(J.nesting(current))).first()[0]
-        entries = _descendants(base, current, mode, depth or 1)
-    else:
-        entries = _children(base, current, mode)
-
-    gen = F.explode_outer(entries) if outer else F.explode(entries)
+    names = [f"__{alias}_{part}" for part in ("this", "path", "value", "e")]
+    this_col, path_col, value_col, entry = map(F.col, names)
     keep = [F.col(f"`{c}`") for c in df.columns]
-    out = out.select(*keep, F.col(f"__{alias}_this"), gen.alias(f"__{alias}_e"))
-    e = F.col(f"__{alias}_e")
-    return out.select(
-        *keep,
-        F.struct(
-            e["key"].alias("key"),
-            e["index"].alias("index"),
-            e["path"].alias("path"),
-            e["value"].alias("value"),
-            F.col(f"__{alias}_this").alias("this"),
-        ).alias(alias),
-    )
+    closed = df.select(*keep, this.alias(names[0]), F.lit(path or "").alias(names[1]), this.alias(names[2]))
+
+    def expanded(rows: DataFrame, explode: Callable[[Column], Column]) -> DataFrame:
+        entries = _descendants(path_col, value_col, mode, LEVELS) if recursive else _children(path_col, value_col, mode, False)
+        return rows.select(*keep, this_col, explode(entries).alias(names[3]))
+
+    rounds = [expanded(closed, F.explode_outer if outer else F.explode)]
+    while recursive:
+        left = rounds[-1].where(entry["closed"]).select(*keep, this_col, entry["path"].alias(names[1]), entry["value"].alias(names[2]))
+        left = save_table(left, work_dir(df.sparkSession, "flatten"))
+        if left.isEmpty():
+            break
+        rounds.append(expanded(left, F.explode))
+    fields = F.struct(*[entry[c].alias(c) for c in ("key", "index", "path", "value")], this_col.alias("this"))
+    return reduce(DataFrame.unionAll, rounds).select(*keep, fields.alias(alias))
 
 
 def _is_variant(df: DataFrame, c: Column) -> bool:

@@ -7,6 +7,8 @@ from typing import Sequence, Union
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratum.functions import json as J
+
 ColumnOrName = Union[Column, str]
 
 
@@ -61,15 +63,13 @@ def generate_ids(spark, n: int, partitions: int | None = None) -> DataFrame:
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Distinct rows, also for rows holding variants, which Spark cannot compare.
 
-    Variant columns are compared through their canonical JSON text and restored
-    afterwards.
+    Variant columns are compared through their canonical text; of equal documents, one is kept.
     """
     from pyspark.sql.types import VariantType
 
     variants = [f.name for f in df.schema.fields if isinstance(f.dataType, VariantType)]
     if not variants:
         return df.distinct()
-    as_text = df.select(*[F.to_json(c).alias(c) if c in variants else F.col(c) for c in df.columns])
-    return as_text.distinct().select(
-        *[F.parse_json(c).alias(c) if c in variants else F.col(c) for c in df.columns]
-    )
+    keys = [J.canonical(f"`{c}`").alias(f"_{i}") if c in variants else F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(df.columns)]
+    rows = df.select(*keys, F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("_row"))
+    return rows.groupBy(*[f"_{i}" for i in range(len(keys))]).agg(F.first("_row").alias("_row")).select("_row.*")

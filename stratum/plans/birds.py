@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stratum.operators import changes as C
 from stratum.session import read_table, work_dir
+from stratum.sources.tables import save_table
 from stratum.streaming import batches as B
 
 BIRD_KEY = ["id"]
@@ -47,6 +48,14 @@ def bird_sightings_view(spark: SparkSession, sf_dir: str, version: int = 60) ->
     return view
 
 
+def sighting_snapshot_diff(spark: SparkSession, sf_dir: str, start: int = 30, end: int = 60) -> DataFrame:
+    """What changed between two written snapshots of the sightings, which have no key."""
+    log, base = read_table(spark, sf_dir, "sighting_log"), work_dir(spark, "sighting_snapshots")
+    copies = {v: C.bag_copies_at(log, SIGHTING_COLS, v).withColumn("_one", _copies(F.col("copies"))) for v in (start, end)}
+    old, new = (save_table(rows.select(*SIGHTING_COLS), f"{base}/sightings_v{v}") for v, rows in copies.items())
+    return C.bag_diff(old, new)
+
+
 def sightings_view_changes(
     birds_log: DataFrame, sightings_log: DataFrame, start: int, end: int
 ) -> DataFrame:

@@ -39,3 +39,12 @@ j AS (
 SELECT id, common_name, classification, date, location, count,
        CASE WHEN diff > 0 THEN 'INSERT' ELSE 'DELETE' END AS action, abs(diff) AS copies
 FROM j WHERE diff <> 0"""
+
+
+SIGHTING_SNAPSHOT_DIFF_SQL = f"""
+SELECT s.d, s.loc, s.b_id, s.c, CASE WHEN coalesce(n.copies, 0) > coalesce(o.copies, 0) THEN 'INSERT' ELSE 'DELETE' END AS action,
+       CAST(abs(coalesce(n.copies, 0) - coalesce(o.copies, 0)) AS BIGINT) AS copies
+FROM (SELECT DISTINCT d, loc, b_id, c FROM sighting_log) s
+LEFT JOIN ({_sightings_sql(30)}) o ON (s.d, s.loc, s.b_id, coalesce(s.c, -1)) = (o.d, o.loc, o.b_id, coalesce(o.c, -1))
+LEFT JOIN ({_sightings_sql(60)}) n ON (s.d, s.loc, s.b_id, coalesce(s.c, -1)) = (n.d, n.loc, n.b_id, coalesce(n.c, -1))
+WHERE coalesce(n.copies, 0) <> coalesce(o.copies, 0)"""

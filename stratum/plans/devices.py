@@ -42,27 +42,21 @@ def _docs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "device_docs")
 
 
-# Header fields read with a typed parse, which keeps numbers as written (4.0 stays
-# "4.0"); a variant would normalise them.
-HEADER_SCHEMA = "device_type string, version string"
-
-
 def events_with_batch(docs: DataFrame) -> DataFrame:
-    """One typed row per element of ``events`` of every landing row, with its batch."""
-    parsed = docs.select(
-        "doc_id",
-        "batch_id",
-        J.parse(F.col("src")).alias("v"),
-        F.from_json(F.col("src"), HEADER_SCHEMA, J.LENIENT_JSON).alias("h"),
-    )
+    """One typed row per element of ``events`` of every landing row, with its batch.
+
+    Numbers that are kept as text, such as a version, stay as written.
+    """
+    parsed = docs.select("doc_id", "batch_id", J.parse(J.numbers_as_texts("src")).alias("v"))
+    parsed = parsed.withColumns({"device_type": J.text("v", "$.device_type"), "version": J.text("v", "$.version")})
     rows = explode_array(parsed, J.array_of("v", "$.events"), pos="idx", value="e")
     e = F.col("e")
     return rows.select(
         "batch_id",
         "doc_id",
         F.col("idx").cast("int").alias("idx"),
-        F.col("h.device_type").alias("device_type"),
-        F.col("h.version").alias("version"),
+        "device_type",
+        "version",
         J.whole(e, "$.f").alias("f"),
         J.text(e, "$.rv").alias("rv"),
         J.whole(e, "$.t").alias("t"),
@@ -110,34 +104,6 @@ def load_batches(
     return spark.read.parquet(target_path).select(*EVENT_COLUMNS)
 
 
-def backfill_batches(events_by_batch: DataFrame, cols: list[str], target_path: str) -> DataFrame:
-    """Load every landed batch at once, with the result of loading them in order.
-
-    Loading batch by batch, an event is appended unless the table as it stood
-    before its batch holds an equal value in ``cols``; and every earlier batch
-    leaves each of its values in the table, appended or already there. So an
-    event is appended exactly when a compared column is NULL (NULL never
-    matches) or its batch is the first batch holding its value. That takes one
-    aggregation and one join instead of one job per batch, each re-reading the
-    growing table. Rows with a NULL part skip the join, so they cannot pile up
-    in one task. Each batch's rows are written to its own partition; rerunning
-    rewrites the same partitions.
-    """
-    has_null = F.lit(False)
-    for c in cols:
-        has_null = has_null | F.col(c).isNull()
-    complete = events_by_batch.where(~has_null)
-    first = complete.groupBy(*cols).agg(F.min("batch_id").alias("_first"))
-    appended = (
-        complete.join(first, cols)
-        .where(F.col("batch_id") == F.col("_first"))
-        .drop("_first")
-        .unionByName(events_by_batch.where(has_null))
-    )
-    appended.write.mode("overwrite").partitionBy("batch_id").parquet(target_path)
-    return events_by_batch.sparkSession.read.parquet(target_path).select(*EVENT_COLUMNS)
-
-
 def device_events_insert_new_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the landed batches, appending events whose key is not yet in the table."""
     path = f"{work_dir(spark, 'device_events_new_keys')}/events"

@@ -50,11 +50,11 @@ def landing_json_export(
     return X.read_json_lines(spark, path)
 
 
-# Customer documents are read with a typed schema: events stay raw JSON text, so a
+# Customer documents are read with a typed schema: each event is a variant of its own, so a
 # document of any size is split without building one large variant value.
 CUSTOMER_SCHEMA = (
     "ID string, CustomerDetails struct<RegistrationDate: string, FirstName: string, "
-    "LastName: string, Events: array<string>>"
+    "LastName: string, Events: array<variant>>"
 )
 
 
@@ -82,8 +82,8 @@ def split_events(docs: DataFrame) -> DataFrame:
         "registration_date",
         "first_name",
         "last_name",
-        F.coalesce(J.json_text(J.parse("event")), J.json_text(F.col("event").cast("variant"))).alias("event"),
-        F.get_json_object("event", "$.EventID").alias("event_id"),
+        J.json_text("event").alias("event"),
+        J.text("event", "$.EventID").alias("event_id"),
     )
     return rows.hint("rebalance", "event_id")
 

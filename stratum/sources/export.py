@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# Text keeps white space at its ends, and empty text is told from NULL, which is not quoted.
+_EXACT_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
+
 # File extensions Spark's text writer gives, and those of JSON exports.
 _TEXT_EXTENSIONS = {None: ".txt", "gzip": ".txt.gz"}
 _JSON_EXTENSIONS = {None: ".json", "gzip": ".json.gz"}
@@ -64,11 +67,11 @@ def unload_json(
 ) -> None:
     """Export documents as compact JSON, one per line, not wrapped in a column name.
 
-    ``document`` is a variant (or any value ``to_json`` accepts). Files end in
-    ``.json`` or ``.json.gz``.
+    ``document`` is a variant (or any value ``to_json`` accepts). Every row gives a line; a
+    missing document is written as ``null``. Files end in ``.json`` or ``.json.gz``.
     """
     codec = _codec(compression)
-    lines = df.select(F.to_json(document).alias("value")).where(F.col("value").isNotNull())
+    lines = df.select(F.coalesce(F.to_json(document), F.lit("null")).alias("value"))
     w = lines.write.mode("overwrite")
     if codec:
         w = w.option("compression", codec)
@@ -92,8 +95,7 @@ def unload_csv(df: DataFrame, path: str, compression: Optional[str] = None) -> N
     w = (
         df.write.mode("overwrite")
         .option("header", "true")
-        .option("quoteAll", "false")
-        .option("escape", '"')
+        .options(**_EXACT_TEXT)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
     )
@@ -108,7 +110,7 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return (
         spark.read.schema(schema)
         .option("header", "true")
-        .option("escape", '"')
+        .options(**_EXACT_TEXT, nullValue="\u0001")
         .option("multiLine", "true")
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)

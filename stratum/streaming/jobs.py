@@ -191,7 +191,7 @@ def start_changelog_copy(
     """Apply a changelog stream to a downstream copy, batch by batch.
 
     A batch holds whole versions. Per key, the batch's last record (by version,
-    DELETE before INSERT) is written as the batch's change; the copy keeps each
+    DELETE before INSERT, then the greatest payload) is written as the batch's change; the copy keeps each
     key's last change over all committed batches and holds the key if that is an
     INSERT. Replaying a batch rewrites the same change, so no version is applied
     twice.
@@ -201,7 +201,7 @@ def start_changelog_copy(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        last = batch.groupBy(*key).agg(F.max_by(image, C.record_order()).alias("_l"))
+        last = batch.groupBy(*key).agg(F.max_by(image, F.struct(C.record_order(), *payload)).alias("_l"))
         rows = last.select(
             *key,
             *[F.col(f"_l.{c}").alias(c) for c in payload],

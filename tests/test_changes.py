@@ -2,6 +2,7 @@
 checked on scenarios and against recomputation from random changelogs."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -175,3 +176,23 @@ def test_context_view_changes_ignore_fee_and_stamp_the_reader(spark, medium):
     current = sorted(map(tuple, M.members_at(log, 60).select("id", "name").collect()))
     assert sorted((r.id, r.name) for r in rows) == current
     assert {r.action for r in rows} == {"INSERT"}
+
+
+def test_changes_between_snapshots_without_a_key(spark):
+    draw = random.Random(4)
+    values = [(1, "a"), (1, None), (None, "a"), (2, "b"), (2, "B")]
+    old, new = ([draw.choice(values) for _ in range(n)] for n in (40, 55))
+    frames = [spark.createDataFrame(rows, "x int, `a.b` string").repartition(3) for rows in (old, new)]
+    want = Counter(new)
+    want.subtract(old)
+    got = {(r[0], r[1]): r["copies"] * (1 if r["action"] == "INSERT" else -1) for r in C.bag_diff(*frames).collect()}
+    assert got == {row: n for row, n in want.items() if n}
+    back = {(r[0], r[1]): r["copies"] * (-1 if r["action"] == "INSERT" else 1) for r in C.bag_diff(*frames[::-1]).collect()}
+    assert back == got and C.bag_diff(frames[0], frames[0]).isEmpty()
+
+
+def test_each_log_of_a_join_view_is_read_once(spark, medium):
+    from stratum.plans.birds import bird_sightings_changes
+
+    plan = bird_sightings_changes(spark, medium)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 2

@@ -1,5 +1,7 @@
 """Flatten: arrays, objects, positions, outer, paths, recursion, modes and siblings."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,11 +72,32 @@ def test_array_mode_ignores_objects(spark):
     assert sorted((r[0], r[1]) for r in rows) == [(1, "[0]"), (1, "[0][0]"), (1, "[0][1]"), (1, "[1]")]
 
 
-@pytest.mark.parametrize("depth", [12, 25])
+def _walk(value, path=""):
+    """Paths of all descendants, by plain recursion."""
+    entries = value.items() if isinstance(value, dict) else enumerate(value) if isinstance(value, list) else ()
+    for name, item in entries:
+        at = f"{path}[{name}]" if isinstance(value, list) else f"{path}.{name}" if path else name
+        yield at
+        yield from _walk(item, at)
+
+
+@pytest.mark.parametrize("depth", [6, 7, 60, 400])
 def test_documents_of_any_depth(spark, depth):
-    df = _docs(spark, '{"a[{":' * depth + '"]}"' + "}" * depth, '{"a":1}')
-    rows = flatten(df, "v", recursive=True, mode="object").select("i", "f.path").collect()
-    assert len({r["path"] for r in rows if r["i"] == 0}) == depth and len(rows) == depth + 1
+    """A deep document is read to its end and leaves the others as they are."""
+    document = [1, {"b": []}]
+    for i in range(depth - 1):
+        document = {"a": document, "n": i} if i % 2 else [i, document]
+    texts = [json.dumps(document), '{"a":1,"b":[2,{}]}', "7"]
+    rows = flatten(_docs(spark, *texts), "v", recursive=True).select("i", "f.path").collect()
+    assert sorted(map(tuple, rows)) == sorted((i, path) for i, text in enumerate(texts) for path in _walk(json.loads(text)))
+
+
+def test_modes_hold_at_any_depth(spark):
+    df = _docs(spark, '{"a b":{"a":' * 20 + "[[1]]" + "}}" * 20, "[" * 30 + '{"k":[1]}' + "]" * 30)
+    paths = {mode: flatten(df, "v", recursive=True, mode=mode, outer=True).select("i", "f.path").collect() for mode in ("object", "array")}
+    for i, mode in enumerate(("object", "array")):
+        found = {r["path"] for r in paths[mode] if r["i"] == i}
+        assert len(found) == (40, 30)[i] and [r["path"] for r in paths[mode] if r["i"] != i] == [None]
 
 
 def test_sibling_collections_cross_per_row_without_a_cartesian_product(spark):

@@ -33,6 +33,7 @@ CASES = {
     "signup_date_shifts": (signups.signup_date_shifts, signups_sql.SIGNUP_DATE_SHIFTS_SQL),
     "bird_sightings_view": (birds.bird_sightings_view, birds_sql.BIRD_SIGHTINGS_VIEW_SQL),
     "bird_sightings_changes": (birds.bird_sightings_changes, birds_sql.BIRD_SIGHTINGS_CHANGES_SQL),
+    "sighting_snapshot_diff": (birds.sighting_snapshot_diff, birds_sql.SIGHTING_SNAPSHOT_DIFF_SQL),
     "property_listing_rows": (listings.property_listing_rows, documents_sql.PROPERTY_LISTING_ROWS_SQL),
     "property_agent_rows": (listings.property_agent_rows, documents_sql.PROPERTY_AGENT_ROWS_SQL),
     "property_member_flags": (listings.property_member_flags, documents_sql.PROPERTY_MEMBER_FLAGS_SQL),

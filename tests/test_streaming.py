@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stratum.plans import members as M
 from stratum.plans import staging as G
 from stratum.plans import visitors as V
+from stratum.session import read_table
 from stratum.streaming import batches as B
 
 NOW = {"availableNow": True}
@@ -80,13 +81,12 @@ def test_fan_out_writes_parent_and_child_tables_together(spark, scratch):
 
 def test_feed_export_round_trips_text_byte_for_byte(spark, scratch):
     landing, cp, out = f"{scratch}/landing", f"{scratch}/cp", f"{scratch}/out"
-    docs = ['{"a":"x, \\"y\\""}', 'plain', 'line\nbreak', '']
+    docs = ['{"a":"x, \\"y\\""}', "plain", "line\nbreak", "", None, " both ends\t ", "\n", '""', "\\", "a\\,b"]
     _land(spark, _feed_rows(1, docs), landing, V.FEED_SCHEMA)
     V.start_feed_unload(spark.readStream.schema(V.FEED_SCHEMA).parquet(landing), out, cp, NOW).awaitTermination()
     V.start_feed_unload(spark.readStream.schema(V.FEED_SCHEMA).parquet(landing), out, cp, NOW).awaitTermination()
     back = sorted((r.seq, r.var) for r in V.feed_unloaded(spark, out).collect())
-    assert [v for _, v in back][:3] == docs[:3]
-    assert len(back) == 4
+    assert [v for _, v in back] == docs
     import glob
 
     assert len(glob.glob(f"{out}/batch=*")) == 1
@@ -111,6 +111,23 @@ def test_changelog_copy_survives_restart_and_peek_does_not_consume(spark, scratc
     assert sorted(map(tuple, M.member_copy(spark, copy).collect())) == [(1, "a", 90), (3, "c", 5)]
 
 
+def test_the_members_copy_equals_the_table_where_records_tie(spark, data_root, scratch):
+    log = read_table(spark, f"{data_root}/odd", "member_log").select("id", "name", "fee", "_version", "_action")
+    log.repartition(7, "fee").write.parquet(f"{scratch}/landing")
+    stream = spark.readStream.schema(log.schema).parquet(f"{scratch}/landing")
+    M.start_member_copy(stream, f"{scratch}/copy", f"{scratch}/cp", NOW).awaitTermination()
+    copy, table = M.member_copy(spark, f"{scratch}/copy"), M.members_at(log)
+    assert copy.count() == table.count() and copy.exceptAll(table.select(*copy.columns)).isEmpty()
+
+
+def test_orders_and_items_read_an_id_alike(spark):
+    ids = ["7", '"8"', "1.5", '"1.5"', '" 9 "', '"x"', "null"]
+    rows = [(i, f'{{"id":{text},"x2":[{{"y1":"red"}}]}}') for i, text in enumerate(ids)]
+    batch = spark.createDataFrame(rows, "seq long, raw string")
+    orders, items = ({r["seq"]: r["id"] for r in make(batch).collect()} for make in (G.fanout_orders, G.fanout_items))
+    assert orders == items and [orders[i] for i in range(7)] == [7, 8, 2, None, 9, None, None]
+
+
 def test_compaction_keeps_the_table_and_later_batches_apply_on_top(spark, scratch):
     landing, cp, table = f"{scratch}/landing", f"{scratch}/cp", f"{scratch}/names"
     _land(spark, _feed_rows(1, ['{"id":1,"fname":"A"}', '{"id":2,"fname":"B"}']), landing, V.FEED_SCHEMA)
