@@ -7,7 +7,7 @@ inside whole-stage code generation and never sends rows to Python.
 
 from __future__ import annotations
 
-from typing import Callable, Union
+from typing import Union
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -35,13 +35,14 @@ def parse(text: ColumnOrName, lenient: bool = True) -> Column:
     repeats within an object, its last value counts.
 
     A parser stops at the end of the first value. So the text is parsed as the first of two
-    elements of an array, where nothing but a comma may follow it.
+    members of an object, where nothing but a comma may follow it.
     """
     SparkSession.active().conf.set(REPEATED_KEYS, "true")
-    pair = F.concat(F.lit("["), _col(text), F.lit(',"<end>"]'))
-    pair = F.from_json(pair, "variant", LENIENT_JSON) if lenient else F.try_parse_json(pair)
-    second, third = F.try_variant_get(pair, "$[1]", "string"), F.try_variant_get(pair, "$[2]", "variant")
-    return F.when((second == "<end>") & third.isNull(), F.try_variant_get(pair, "$[0]", "variant"))
+    options = LENIENT_JSON if lenient else LENIENT_JSON | {"allowNumericLeadingZeros": "false"}
+    members = F.from_json(F.concat(F.lit('{"value":'), _col(text), F.lit(',"<end>":0}')), "map<string,variant>", options)
+    # The array makes every reader parse the text once, however often it asks for the members.
+    whole = F.filter(F.array(members), lambda found: F.size(found) == 2)
+    return F.try_element_at(whole, F.lit(1))["value"]
 
 
 def is_one_value(text: ColumnOrName, lenient: bool = True) -> Column:
@@ -153,19 +154,10 @@ def object_json(*fields: Column) -> Column:
     )
 
 
-# A number, where it is no part of a longer word and no key.
-NUMBER = r"(?<![\w.+-])-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?![\w.+-])(?!\s*+:)"
-
-
-def _outside_texts(text: Column, change: Callable[[Column], Column]) -> Column:
-    """JSON text with ``change`` applied to what stands between its quoted texts.
-
-    Escaped quotes and backslashes are first written by their codes, so that every quote left
-    begins or ends a text. Only short patterns run over the document, at any length.
-    """
-    plain = F.regexp_replace(F.regexp_replace(text, r"\\\\", r"\\u005c"), r'\\"', r"\\u0022")
-    pieces = F.transform(F.split(plain, '"', -1), lambda piece, i: F.when(i % 2 == 0, change(piece)).otherwise(piece))
-    return F.array_join(pieces, '"')
+# A quoted text, and a number with a fraction, an exponent or leading zeros, that is no part of a
+# longer word and no key. Other numbers have one notation.
+_TEXT = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER = r"(?<![\w.+-])-?(?=0[0-9]|[0-9]++[.eE])[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?![\w.+-])(?!\s*+:)"
 
 
 def numbers_as_texts(text: ColumnOrName) -> Column:
@@ -174,28 +166,33 @@ def numbers_as_texts(text: ColumnOrName) -> Column:
     A parsed document keeps the value of a number, but not its notation: ``3.20`` and ``1e2`` would come
     out as ``3.2`` and ``100.0``. Whole numbers are still read by ``whole``.
     """
-    return _outside_texts(_col(text), lambda piece: F.regexp_replace(piece, NUMBER, '"$0"'))
-
-
-def _plain_number(number: Column) -> Column:
-    """A number without exponent and needless zeros. Beyond 20 digits on either side it is rounded to
-    a double, unless it is written as a whole number of up to 38 digits."""
-    whole = number.try_cast("decimal(38,0)").cast("string")
-    exact = F.regexp_replace(number.try_cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
-    is_exact = number.try_cast("decimal(38,18)").cast("double") == number.cast("double")
-    return F.when(number.rlike(r"^-?[0-9]{1,38}$"), whole).when(is_exact, exact).otherwise(
-        F.coalesce(F.when(number.cast("double") == F.floor(number.cast("double")), number.cast("double").try_cast("decimal(38,0)").cast("string")), number.cast("double").cast("string"))
+    # A text is put back as it is. A number is put between copies of the next quote, of which one
+    # is added at the end.
+    pattern = f'({_TEXT})|({_NUMBER})(?=[^"]*+("))'
+    quoted = F.regexp_replace(F.concat(_col(text), F.lit('"')), pattern, "$1$3$2$3")
+    has_some = _col(text).rlike("[0-9][.eE]|(?<![0-9.])0[0-9]")
+    return F.when(has_some, F.substr(quoted, F.lit(1), F.length(quoted) - 1)).otherwise(_col(text))
+
+
+def _written_out(number: Column) -> Column:
+    """A number without its exponent, if 20 digits before and 18 after the point can hold it."""
+    exact = number.try_cast("decimal(38,18)")
+    whole = number.cast("double").try_cast("decimal(38,0)")
+    return F.when(exact.cast("double") == number.cast("double"), F.regexp_replace(exact.cast("string"), r"\.?0+$", "")).otherwise(
+        F.coalesce(F.when(F.abs(number.cast("double")) > 1, whole.cast("string")), number)
     )
 
 
 def canonical(v: ColumnOrName) -> Column:
-    """Text that is equal for equal documents, and only for these: keys are sorted, and numbers
-    compare by value, so 10000000, 1e7 and 1.0E7 are equal.
+    """Text that is equal for equal documents: keys are sorted, and numbers compare by value, so
+    1, 1.0 and 1e0 are equal, and so are 10000000 and 1e7.
 
     Spark cannot compare, group or hash variants, so equality of documents goes
-    through this text: the document without its numbers, then the numbers.
+    through this text.
     """
     text = F.to_json(_col(v))
-    outside = F.array_join(F.filter(F.split(_outside_texts(text, lambda piece: piece), '"', -1), lambda _, i: i % 2 == 0), '"')
-    numbers = F.transform(F.regexp_extract_all(outside, F.lit(f"({NUMBER})")), _plain_number)
-    return F.concat(_outside_texts(text, lambda piece: F.regexp_replace(piece, NUMBER, "0")), F.lit(" "), F.array_join(numbers, ","))
+    # Only numbers with an exponent need work. They come to stand at the odd places of an array.
+    pieces = F.split(F.regexp_replace(text, rf"({_TEXT})|(-?[0-9.]++E-?[0-9]++)", "$1\u0001$2\u0001"), "\u0001", -1)
+    plain = F.transform(pieces, lambda piece, i: F.when((i % 2 == 1) & (piece != ""), _written_out(piece)).otherwise(piece))
+    text = F.when(text.rlike("[0-9]E-?[0-9]"), F.array_join(plain, "")).otherwise(text)
+    return F.regexp_replace(text, rf"({_TEXT})|(?<=[0-9])\.0(?![0-9])", "$1")

@@ -112,6 +112,14 @@ def _descendants(path: Column, value: Column, mode: str, depth: int) -> Column:
     )
 
 
+def _reaches(value: Column, mode: str, levels: int) -> Column:
+    """Whether a collection with entries lies ``levels`` levels below ``value``."""
+    if not levels:
+        return _is_open(value, mode)
+    below = [F.map_values(J.object_of(value))] * (mode != "array") + [J.array_of(value)] * (mode != "object")
+    return F.coalesce(F.exists(F.coalesce(*below), lambda item: _reaches(item, mode, levels - 1)), F.lit(False))
+
+
 def _path_to_jsonpath(path: str) -> str:
     if path.startswith("$"):
         return path
@@ -154,11 +162,12 @@ def flatten(
 
     rounds = [expanded(closed, F.explode_outer if outer else F.explode)]
     while recursive:
-        left = rounds[-1].where(entry["closed"]).select(*keep, this_col, entry["path"].alias(names[1]), entry["value"].alias(names[2]))
-        left = save_table(left, work_dir(df.sparkSession, "flatten"))
-        if left.isEmpty():
+        deep = expanded(closed.where(_reaches(value_col, mode, LEVELS)), F.explode).where(entry["closed"])
+        left = deep.select(*keep, this_col, entry["path"].alias(names[1]), entry["value"].alias(names[2]))
+        closed = save_table(left, work_dir(df.sparkSession, "flatten"))
+        if closed.isEmpty():
             break
-        rounds.append(expanded(left, F.explode))
+        rounds.append(expanded(closed, F.explode))
     fields = F.struct(*[entry[c].alias(c) for c in ("key", "index", "path", "value")], this_col.alias("this"))
     return reduce(DataFrame.unionAll, rounds).select(*keep, fields.alias(alias))
 
