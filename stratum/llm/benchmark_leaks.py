@@ -20,7 +20,8 @@ from stratum.session import read_table
 
 #: Edits that an item may have, as a share of its characters.
 EDITS = 0.08
-#: Shorter items, in characters, are too common in ordinary texts to show a leak.
+#: Shorter items, in characters, are found only as whole words and without edits. Ordinary texts
+#: hold them too, so they are no reason to drop a document.
 SHORTEST = 24
 #: Characters of the items that go into one automaton, at most; more items take more passes.
 BLOCK_CHARS = 4_000_000
@@ -71,7 +72,7 @@ class ItemSearch:
     def __init__(self, items: list[tuple[int | None, str]], share: float) -> None:
         import ahocorasick
 
-        self.items = [(item_id, text, int(len(text) * share)) for item_id, text in items]
+        self.items = [(item_id, text, int(len(text) * share) * (len(text) >= SHORTEST)) for item_id, text in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for number, (_, text, most) in enumerate(self.items):
             cuts = [len(text) * i // (most + 1) for i in range(most + 2)]
@@ -90,6 +91,8 @@ class ItemSearch:
             for number, offset in places:
                 _, item, most = self.items[number]
                 begin = end + 1 - length - offset
+                if len(item) < SHORTEST and (text[begin - 1 : begin].isalnum() or text[end + 1 : end + 2].isalnum()):
+                    continue
                 windows.setdefault(number, set()).add((max(0, begin - most), begin + len(item) + most))
         found = []
         for number, own in windows.items():
@@ -105,12 +108,13 @@ def _search(packed: bytes) -> ItemSearch:
     return ItemSearch(*pickle.loads(packed))
 
 
-def item_blocks(items: DataFrame) -> Iterator[list[tuple[int | None, str]]]:
-    """The normalised items in blocks of bounded size, one block in memory at a time."""
+def item_blocks(items: DataFrame, shortest: int = 1) -> Iterator[list[tuple[int | None, str]]]:
+    """The normalised items of at least ``shortest`` characters, in blocks of bounded size, one block in
+    memory at a time."""
     block, size = [], 0
     for row in items.select("item_id", "text").where("text is not null").toLocalIterator():
         text = normalised(row["text"])
-        if len(text) < SHORTEST:
+        if len(text) < shortest:
             continue
         if block and size + len(text) > BLOCK_CHARS:
             yield block
@@ -137,6 +141,7 @@ def leaks_column(text: Column, items: list[tuple[int | None, str]], share: float
 def find_leaks(docs: DataFrame, items: DataFrame, share: float = EDITS) -> DataFrame:
     """One row for each item in a document: ``doc_id``, ``item_id``, ``edits``, and ``end``, where
     the item ends in the normalised text. Of several places, the one with fewest edits counts.
+    Items of fewer than ``SHORTEST`` characters must stand there as whole words, unchanged.
     Repeated rows and repeated items each have their own results; null and empty texts have none."""
     found = docs.select("doc_id", "text").limit(0).select("doc_id", F.lit(0).cast("long").alias("item_id"), F.lit(0).alias("edits"), F.lit(0).alias("end"))
     for block in item_blocks(items):
@@ -146,8 +151,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, share: float = EDITS) -> DataF
 
 
 def keep_clean(docs: DataFrame, items: DataFrame, share: float = EDITS) -> DataFrame:
-    """The documents that hold no item, with all their columns."""
-    for block in item_blocks(items):
+    """The documents that hold no item of ``SHORTEST`` characters or more, with all their columns. Null and
+    empty texts hold none; repeated rows all stay or all go."""
+    for block in item_blocks(items, SHORTEST):
         docs = docs.where(F.size(leaks_column(docs["text"], block, share)) == 0)
     return docs
 

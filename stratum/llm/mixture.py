@@ -88,15 +88,16 @@ def mixture_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def mix(docs: DataFrame, share: float = 1.5, at_most: float = 2.0) -> DataFrame:
     """The mixed documents, with the columns of ``docs``: one row for each time that the mix
-    takes a document whole, and one with its first words where a budget ends inside it."""
-    taken = plan_mix(docs, share, at_most).where("taken > 0").groupBy("doc_id", "size").agg(F.max("taken").alias("taken"))
-    columns = docs.columns
-    name = next(n for n in (f"taken{i or ''}" for i in range(len(columns) + 1)) if n not in columns)
-    taken = taken.select(F.struct("doc_id", "size").alias("of"), F.struct("size", "taken").alias(name))
-    same = F.struct(docs["doc_id"], word_count(docs["text"]).alias("size")).eqNullSafe(taken["of"])
-    size, words = F.col(f"{name}.size"), F.col(f"{name}.taken")
-    passes = F.sequence(F.lit(0), F.ceil(words / size).cast("int") - 1)
-    each = F.transform(passes, lambda i: F.struct(size.alias("size"), F.least(size, words - i * size).alias("taken")))
-    rows = docs.join(taken, same).withColumn(name, F.explode(each))
-    first = F.array_join(F.slice(F.split(F.trim(F.regexp_replace("text", SPACE + "+", " ")), " "), 1, words.cast("int")), " ")
-    return rows.withColumn("text", F.when(words < size, first).otherwise(F.col("text"))).select(columns)
+    takes a document. Where a budget ends inside a document, the document is taken whole if at
+    least half of it fits, else left out, so no text is cut. Null and empty texts are not taken;
+    repeated rows are taken alike.
+    """
+    plan = plan_mix(docs, share, at_most).groupBy("doc_id", "size").agg(F.max("taken").alias("taken"))
+    times = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size") + 0.5)).otherwise(0).cast("int")
+    name = next(n for n in (f"times{i or ''}" for i in range(len(docs.columns) + 1)) if n not in docs.columns)
+    plan = plan.groupBy(F.struct("doc_id").alias("of")).agg(F.collect_list(F.struct("size", times.alias("times"))).alias(name))
+    rows = docs.join(plan, F.struct(docs["doc_id"]).eqNullSafe(plan["of"]))
+    # Words are counted again only where rows of several sizes share an id.
+    size = word_count(docs["text"])
+    own = F.when(F.size(name) == 1, F.col(name)[0]["times"]).otherwise(F.filter(name, lambda found: found["size"] == size)[0]["times"])
+    return rows.withColumn(name, own).where(F.col(name) > 0).withColumn(name, F.explode(F.sequence(F.lit(1), F.col(name)))).select(docs.columns)

@@ -50,7 +50,22 @@ def test_rows(spark, monkeypatch):
     other = "a question about nothing that stands in any of the documents at all"
     items = spark.createDataFrame([(5, ITEM), (6, None), (7, ""), (8, "text"), (9, other), (5, ITEM)], "item_id long, text string")
     found = find_leaks(docs, items).collect()
-    assert sorted((r["doc_id"] or 0, r["item_id"], r["edits"]) for r in found) == [(0, 5, 0)] * 2 + [(1, 5, 0)] * 4
+    assert sorted((r["doc_id"] or 0, r["item_id"], r["edits"]) for r in found) == [(0, 5, 0)] * 2 + [(1, 5, 0)] * 4 + [(2, 8, 0)]
     clean = keep_clean(docs, items)
     assert clean.columns == docs.columns and sorted(r["doc_id"] for r in clean.collect()) == [2, 3, 4]
     assert find_leaks(docs, items.limit(0)).count() == 0 and find_leaks(docs.limit(0), items).count() == 0
+
+
+def test_short_items_are_found_as_whole_words():
+    search = ItemSearch([(1, "2 + 2 = 4"), (2, "paris"), (3, "is it so?")], 0.08)
+    found = {text: [hit[0] for hit in search.find(text)] for text in ("Paris", "parisian, comparis", "(paris)", "12 + 2 = 4", "So 2 + 2 = 4.", "is it so? paris")}
+    assert {text: sorted(ids) for text, ids in found.items()} == {
+        "Paris": [2], "parisian, comparis": [], "(paris)": [2], "12 + 2 = 4": [], "So 2 + 2 = 4.": [1], "is it so? paris": [2, 3]
+    }
+
+
+def test_a_very_long_text(spark):
+    text = "words that fill a page " * 40_000
+    docs = spark.createDataFrame([(1, text), (2, text + ITEM)], "doc_id long, text string")
+    items = spark.createDataFrame([(5, ITEM)], "item_id long, text string")
+    assert [tuple(r)[:3] for r in find_leaks(docs, items).collect()] == [(2, 5, 0)]

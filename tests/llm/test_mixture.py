@@ -1,6 +1,6 @@
 """Mixing: targets against repeated resharing, takes against plain prefix sums."""
 
-import re
+from collections import Counter
 
 import pytest
 
@@ -56,14 +56,23 @@ def test_targets_and_takes(spark, share):
     assert again == {r["doc_id"]: r["taken"] for r in rows}
 
 
-def test_mixed_rows_hold_the_words_taken(spark):
-    docs = documents(spark, {"a": [5, 9, 40], "b": [10] * 30, None: [3, 0, 8]})
+def test_mixed_rows_are_whole_documents(spark):
+    docs = documents(spark, {"a": [5, 9, 40, 41, 3], "b": [10] * 30, None: [3, 0, 8]})
     mixed = mix(docs)
     assert mixed.columns == docs.columns
-    words = {}
-    for r in mixed.collect():
-        words[r["doc_id"]] = words.get(r["doc_id"], 0) + len(re.findall(r"\S+", r["text"]))
-    assert words == {r["doc_id"]: r["taken"] for r in plan_mix(docs).collect() if r["taken"]}
+    texts = {r["doc_id"]: r["text"] for r in docs.collect()}
+    times = Counter(r["doc_id"] for r in mixed.collect() if r["text"] == texts[r["doc_id"]])
+    assert times.total() == mixed.count()
+    assert times == {r["doc_id"]: n for r in plan_mix(docs).collect() if r["size"] and (n := int(r["taken"] / r["size"] + 0.5))}
+
+
+def test_rows_that_share_an_id_are_taken_by_their_size(spark):
+    rows = [(1, "a b " * n, "s", 1, 1) for n in (1, 30, 30)] + [(2, "c " * 900, "t", 1, 1), (None, "x y", "s", 1, 1), (None, "z " * 50_000, "s", 1, 1)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    want = Counter()
+    for r in plan_mix(docs).collect():
+        want[r["size"]] += int(r["taken"] / r["size"] + 0.5)
+    assert Counter(len(r["text"].split()) for r in mix(docs).collect()) == +want
 
 
 def test_odd_rows(spark):
