@@ -175,10 +175,19 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_one(docs: DataFrame) -> DataFrame:
-    """One document of each class, the one with the smallest id, with all its columns. Of rows
-    that repeat an id, one stays; rows without an id all stay."""
-    gone = link_documents(docs).where("class_id != doc_id").select(F.col("doc_id").alias("gone")).distinct()
-    left = docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")
+    """One document of each class, the one with the smallest id, with all its columns.
+
+    Rows are told apart by a 64-bit hash of id and text, so different texts that share an id do
+    not remove each other. Of rows that repeat both, one stays; rows without an id all stay, and
+    so does one row of each id without a text.
+    """
+    known = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text").where("doc_id is not null and text is not null")
+    classes = link_documents(known.select(F.col("key").alias("doc_id"), "text")).where("n_links > 0")
+    classes = classes.select(F.col("doc_id").alias("key"), "class_id").distinct()
+    linked = written(known.select("key", "doc_id").distinct().join(classes, "key"), "linked-documents")
+    first = linked.groupBy("class_id").agg(F.min(F.struct("doc_id", "key")).alias("first")).select("first.key")
+    gone = linked.join(first, "key", "left_anti").select(F.col("key").alias("gone"))
+    left = docs.join(gone, F.xxhash64(docs["doc_id"], docs["text"]) == gone["gone"], "left_anti")
     name = next(n for n in (f"row{i or ''}" for i in range(len(docs.columns) + 1)) if n not in docs.columns)
-    left = left.withColumn(name, F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()))
+    left = left.withColumn(name, F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()).otherwise(F.xxhash64("text")))
     return left.dropDuplicates(["doc_id", name]).drop(name)

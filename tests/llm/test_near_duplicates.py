@@ -51,6 +51,13 @@ def test_one_of_each_class_stays(spark):
     assert keep_one(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_do_not_remove_each_other(spark):
+    copied, alone = " ".join(map(str, range(100))), " ".join(map(str, range(200, 300)))
+    rows = [(1, copied), (7, copied + " end"), (7, alone), (7, alone), (8, "short"), (8, "other"), (9, None), (9, None)]
+    kept = keep_one(spark.createDataFrame([(*r, 0, 0) for r in rows], SCHEMA))
+    assert sorted((r["doc_id"], r["text"] or "") for r in kept.collect()) == [(1, copied), (7, alone), (8, "other"), (8, "short"), (9, "")]
+
+
 def test_pruning_keeps_pairs_that_may_reach_the_threshold():
     """A pair at the threshold itself is dropped in a step less than once in 10,000 times."""
     for n, fewest in fewest_agreements(0.8):
