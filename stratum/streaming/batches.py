@@ -104,16 +104,22 @@ def read_state(
     spark: SparkSession, table_path: str, commits_path: str, schema: str
 ) -> DataFrame:
     """Rows of a batch-written table: its latest snapshot plus the committed batches
-    written after it. Reads cost grows with the batches since the last snapshot,
-    not with the table's whole history."""
-    rows = read_committed(spark, table_path, commits_path, schema)
+    written after it. Only the folders of these batches are listed and read, so the cost
+    grows with the batches since the last snapshot, not with the table's whole history."""
     upto = latest_snapshot(spark, table_path)
+    commits = committed(spark, commits_path)
+    if upto is not None:
+        commits = commits.where(F.col(BATCH_COLUMN) > upto)
+    recent = [batch_path(table_path, r[0]) for r in commits.distinct().collect()]
+    with_batch = f"{schema}, {BATCH_COLUMN} bigint"
+    if recent:
+        rows = spark.read.schema(with_batch).option("basePath", table_path).parquet(*recent)
+    else:
+        rows = spark.createDataFrame([], with_batch)
     if upto is None:
         return rows
     snap = spark.read.schema(schema).parquet(f"{table_path}/{SNAPSHOTS}/{SNAPSHOT_COLUMN}={upto}")
-    return snap.withColumn(BATCH_COLUMN, F.lit(upto).cast("bigint")).unionByName(
-        rows.where(F.col(BATCH_COLUMN) > upto)
-    )
+    return snap.withColumn(BATCH_COLUMN, F.lit(upto).cast("bigint")).unionByName(rows)
 
 
 def write_snapshot(spark: SparkSession, table_path: str, state: DataFrame, upto: int) -> None:

@@ -21,6 +21,8 @@ from stratum.sources import export as X
 from stratum.streaming import batches as B
 
 EVERY_MINUTE = {"processingTime": "1 minute"}
+#: Batches after which an upsert job folds its table into a new snapshot.
+FOLD_EVERY = 32
 
 
 def _start(
@@ -47,6 +49,7 @@ def start_upsert(
     checkpoint: str,
     trigger: Optional[Mapping] = None,
     name: Optional[str] = None,
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
     """Keep a keyed table current from a stream of documents.
 
@@ -55,6 +58,10 @@ def start_upsert(
     rows as its batch of the table; quarantined rows go beside it. The table is
     read with ``upsert_table``, which keeps the highest ``order`` per key over all
     committed batches, so the result does not depend on batch boundaries.
+
+    After every ``fold_every`` batches the job folds them into a snapshot, so a read costs
+    the table and fewer than ``fold_every`` batches, however long the job runs. A fold writes
+    the whole table; choose a larger number where batches are tiny beside it.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -70,6 +77,9 @@ def start_upsert(
             B.commit(spark, f"{table_path}/_commits", batch_id)
         finally:
             batch.unpersist()
+        if (batch_id + 1) % fold_every == 0:
+            schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in winners.schema)
+            compact_upsert_table(spark, table_path, key, order, payload, schema)
 
     return _start(stream, handle, checkpoint, trigger, name)
 
@@ -97,14 +107,15 @@ def compact_upsert_table(
 ) -> Optional[int]:
     """Fold every committed batch into a snapshot of the current state.
 
-    Later reads start from the snapshot; returns the last batch folded in, or None
-    when nothing is committed. Safe to run beside the streaming query: batches
+    Upsert jobs call this by themselves; call it to fold earlier. Later reads start from the
+    snapshot; returns the last batch folded in, or None when nothing is committed. A batch that
+    is already folded in is not folded again, so a replay leaves the snapshot alone. Safe to run beside the streaming query: batches
     committed after the snapshot's batch are read on top of it.
     """
     commits = B.committed(spark, f"{table_path}/_commits")
     upto = commits.agg(F.max(B.BATCH_COLUMN)).first()[0]
-    if upto is None:
-        return None
+    if upto is None or upto == B.latest_snapshot(spark, f"{table_path}/rows"):
+        return upto
     rows = B.read_state(spark, f"{table_path}/rows", f"{table_path}/_commits", schema)
     state = B.latest_by_key(rows.where(F.col(B.BATCH_COLUMN) <= upto), key, order, payload)
     B.write_snapshot(spark, f"{table_path}/rows", state.select(*key, *payload, *order), int(upto))

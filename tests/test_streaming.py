@@ -12,6 +12,7 @@ from stratum.plans import staging as G
 from stratum.plans import visitors as V
 from stratum.session import read_table
 from stratum.streaming import batches as B
+from stratum.streaming import jobs
 
 NOW = {"availableNow": True}
 
@@ -140,3 +141,22 @@ def test_compaction_keeps_the_table_and_later_batches_apply_on_top(spark, scratc
     assert sorted(map(tuple, V.names(spark, table).collect())) == [(1, "A2", None), (2, "B", None), (3, "C", None)]
     assert V.compact_names(spark, table) == 1
     assert sorted(map(tuple, V.names(spark, table).collect())) == [(1, "A2", None), (2, "B", None), (3, "C", None)]
+
+
+def test_an_upsert_job_folds_its_own_batches(spark, scratch):
+    landing, table = f"{scratch}/landing", f"{scratch}/names"
+    want = {}
+    for seq in range(8):
+        rows = [(seq, None, f'{{"id":{seq % 3},"fname":"n{seq}"}}')]
+        spark.createDataFrame(rows, V.FEED_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        want[seq % 3] = f"n{seq}"
+    feed = spark.readStream.schema(V.FEED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+    keys = (["id"], ["seq"], ["first_name", "last_name"])
+    jobs.start_upsert(feed, V.prepare_names, table, *keys, f"{scratch}/cp", NOW, fold_every=3).awaitTermination()
+    assert {r.id: r.first_name for r in V.names(spark, table).collect()} == want
+    last = B.committed(spark, f"{table}/_commits").agg(F.max("batch")).first()[0]
+    folded = B.latest_snapshot(spark, f"{table}/rows")
+    assert last >= 7 and folded == (last + 1) // 3 * 3 - 1
+    state = B.read_state(spark, f"{table}/rows", f"{table}/_commits", V.NAMES_SCHEMA)
+    folders = {f.rsplit("/", 2)[1] for f in state.inputFiles()}
+    assert folders == {f"upto={folded}", *(f"batch={b}" for b in range(folded + 1, last + 1))}
