@@ -181,13 +181,15 @@ def keep_one(docs: DataFrame) -> DataFrame:
     not remove each other. Of rows that repeat both, one stays; rows without an id all stay, and
     so does one row of each id without a text.
     """
-    known = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text").where("doc_id is not null and text is not null")
+    name = next(n for n in (f"row{i or ''}" for i in range(len(docs.columns) + 1)) if n not in docs.columns)
+    mark, known = F.xxhash64("text"), docs.select("doc_id", "text").where("doc_id is not null and text is not null")
+    known = known.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", mark.alias("mark"), "text")
     classes = link_documents(known.select(F.col("key").alias("doc_id"), "text")).where("n_links > 0")
     classes = classes.select(F.col("doc_id").alias("key"), "class_id").distinct()
-    linked = written(known.select("key", "doc_id").distinct().join(classes, "key"), "linked-documents")
+    linked = written(known.drop("text").distinct().join(classes, "key"), "linked-documents")
     first = linked.groupBy("class_id").agg(F.min(F.struct("doc_id", "key")).alias("first")).select("first.key")
-    gone = linked.join(first, "key", "left_anti").select(F.col("key").alias("gone"))
-    left = docs.join(gone, F.xxhash64(docs["doc_id"], docs["text"]) == gone["gone"], "left_anti")
-    name = next(n for n in (f"row{i or ''}" for i in range(len(docs.columns) + 1)) if n not in docs.columns)
-    left = left.withColumn(name, F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()).otherwise(F.xxhash64("text")))
+    gone = linked.join(first, "key", "left_anti").select("doc_id", "mark")
+    # The join and the removal of repeated rows have the same keys, so texts are shuffled once.
+    marked = docs.withColumn(name, F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()).otherwise(mark))
+    left = marked.join(gone, (marked["doc_id"] == gone["doc_id"]) & (marked[name] == gone["mark"]), "left_anti")
     return left.dropDuplicates(["doc_id", name]).drop(name)
