@@ -66,28 +66,32 @@ def latest_favorites(docs: DataFrame) -> DataFrame:
     return B.latest_by_key(prepare(docs)[0], ["subject_id"], ["seq"], list(PLACES)).drop("seq")
 
 
+#: Kinds of place that a subject can follow, in the order in which a match counts.
+KINDS = ("neighborhood", "school", "building")
+
+
 def _by_place(rows: DataFrame, key: str, places: Mapping[str, Column]) -> DataFrame:
-    """One row for each different place of a row, with the kind of place."""
-    none = F.array().cast("array<struct<kind:string,place:bigint>>")
+    """One row for each different place of a key, with the kind of place and beside all places of the key."""
+    none = F.array().cast("array<bigint>")
+    given = rows.select(key, *[F.array_compact(F.coalesce(places[k], none)).alias(k) for k in KINDS])
+    # Rows that repeat a key add up.
+    own = given.groupBy(key).agg(*[F.array_distinct(F.flatten(F.collect_list(k))).alias(k) for k in KINDS])
 
-    def of_kind(kind: str, ids: Column) -> Column:
-        return F.transform(F.array_distinct(ids), lambda i: F.struct(F.lit(kind).alias("kind"), i.alias("place")))
+    def of_kind(kind: str) -> Column:
+        return F.transform(kind, lambda i: F.struct(F.lit(kind).alias("kind"), i.alias("place")))
 
-    listed = [F.coalesce(of_kind(kind, ids), none) for kind, ids in places.items()]
-    return rows.select(key, F.inline(F.concat(*listed))).where("place is not null")
+    return own.select(key, F.struct(*KINDS).alias(f"{key}_places"), F.inline(F.concat(*map(of_kind, KINDS))))
 
 
 def alerts(table: DataFrame, listings: DataFrame) -> DataFrame:
     """Every subject that follows a place of a listing, and by which kinds of place.
 
     Both sides become rows by place and meet in one equi-join, so a place with many
-    followers can be split when the join runs.
+    followers can be split when the join runs. Each row has all places of its subject or
+    listing, so a pair is told from the first place that it shares. The alerts, far more than
+    the subjects and listings, are never grouped and no task holds them.
     """
-    followed = _by_place(
-        table,
-        "subject_id",
-        {"neighborhood": F.col("neighborhood_ids"), "school": F.col("school_ids"), "building": F.col("building_ids")},
-    )
+    followed = _by_place(table, "subject_id", {k: F.col(f"{k}_ids") for k in KINDS})
     listed = _by_place(
         listings,
         "listing_id",
@@ -96,9 +100,12 @@ def alerts(table: DataFrame, listings: DataFrame) -> DataFrame:
             "school": F.col("school_ids"),
             "building": F.array("building_id"),
         },
-    ).distinct()
-    flags = [F.bool_or(F.col("kind") == k).alias(f"by_{k}") for k in ("neighborhood", "school", "building")]
-    return followed.join(listed, ["kind", "place"]).groupBy("subject_id", "listing_id").agg(*flags)
+    )
+    shared = {k: F.array_intersect(F.col("subject_id_places")[k], F.col("listing_id_places")[k]) for k in KINDS}
+    pairs = followed.join(listed, ["kind", "place"]).select("subject_id", "listing_id", "kind", "place", *[v.alias(k) for k, v in shared.items()])
+    is_first = F.coalesce(*[F.when(F.size(k) > 0, (F.col("kind") == k) & (F.col("place") == F.get(k, F.lit(0)))) for k in KINDS])
+    flags = [(F.size(k) > 0).alias(f"by_{k}") for k in KINDS]
+    return pairs.where(is_first).select("subject_id", "listing_id", *flags)
 
 
 def favorite_listing_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -90,6 +90,23 @@ def test_alerts(spark, medium):
     assert len(found) == len(want) and set(found) == want
 
 
+def test_alerts_are_not_grouped(spark):
+    table = spark.createDataFrame(
+        [("a", [1, 2, 2, None], [5, 6], None), ("b", None, [6], [1]), ("c", [], [9], [2])],
+        "subject_id string, neighborhood_ids array<long>, school_ids array<long>, building_ids array<long>",
+    )
+    listings = spark.createDataFrame(
+        [(1, 2, [6, 5, 5], None), (1, 2, [6, 5, 5], None), (1, 1, None, 1), (2, None, [None, 1], 2), (None, 1, [], None)],
+        "listing_id long, neighborhood_id long, school_ids array<long>, building_id long",
+    )
+    found = favorites.alerts(table, listings)
+    assert sorted(map(tuple, found.collect()), key=str) == [
+        ("a", 1, True, True, False), ("a", None, True, False, False), ("b", 1, False, True, True), ("c", 2, False, False, True)
+    ]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")  # nothing is grouped after the join
+
+
 def expected_sessions(docs):
     for doc_id, text in docs:
         details = (parsed(text) or {}).get("CustomerDetails") or {}
