@@ -13,6 +13,7 @@ depends on its place in the order, so a task that runs again writes the same fil
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import struct
 import zlib
@@ -32,6 +33,10 @@ from stratum.sources.tables import save_table
 FILE_IDS = 1 << 24
 #: Words remembered with their ids, at most, in one Python worker.
 REMEMBERED_WORDS = 700_000
+#: Texts whose new words are encoded together.
+TEXTS_TOGETHER = 64
+#: New words in one call of the tokenizer, which takes longer for a word of a longer text.
+WORDS_TOGETHER = 100
 
 MAGIC = b"TOKFILE1"
 _HEADER = struct.Struct("<8s6q")  # magic, id width, documents without an id, documents, ids, bytes of both sequences
@@ -145,9 +150,12 @@ class Encoder(dict):
 
     Many tokenizers drop white space and never join characters across it. For those
     each different word is encoded once and remembered; others get whole texts.
+    A call of the tokenizer costs more than a word, so the new words of several texts
+    go into one call, with a word between them that shows in the ids where each ends.
     """
 
     _PROBE = "It's 12 Of-the wordings, and (others)\n\tof this. Word.words, 3."
+    _BETWEEN = b"0"
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
@@ -170,9 +178,39 @@ class Encoder(dict):
         self[word] = ids
         return ids
 
-    def encode(self, text: str) -> bytes:
-        # bytes.split() parts at ASCII white space alone, which no tokenizer takes for a character of a word.
-        return b"".join(map(self.__getitem__, text.encode().split())) if self._by_word else self._encode(text)
+    def _learn(self, words: set[bytes]) -> None:
+        """Remember the ids of new words. Those left out are encoded when they are asked for."""
+        new = set(itertools.filterfalse(self.__contains__, words))
+        if len(self) + 2 * len(new) >= REMEMBERED_WORDS:
+            self.clear()
+            new = words
+        new = {word[:-1] if word[-1:] in self._signs and word[-2:-1].isalpha() else word for word in new}
+        new = [word for word in new if word not in self and self._BETWEEN not in word]
+        between = self._encode(self._BETWEEN.decode())
+        if len(between) != self.width:
+            return
+        for first in range(0, len(new), WORDS_TOGETHER):
+            words = new[first : first + WORDS_TOGETHER]
+            text = (b" " + self._BETWEEN + b" ").join([*words, b""]).decode()
+            found = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, f"<u{self.width}")
+            ends = np.flatnonzero(found == np.frombuffer(between, found.dtype)[0]) * self.width
+            if len(ends) == len(words):
+                ids, start = found.tobytes(), 0
+                for word, end in zip(words, ends.tolist(), strict=True):
+                    self[word] = ids[start:end]
+                    start = end + self.width
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text."""
+        if not self._by_word:
+            yield from map(self._encode, texts)
+            return
+        for first in range(0, len(texts), TEXTS_TOGETHER):
+            # bytes.split() parts at ASCII white space alone, which no tokenizer takes for a character of a word.
+            found = [text.encode().split() for text in texts[first : first + TEXTS_TOGETHER]]
+            self._learn(set().union(*found))
+            for words in found:
+                yield b"".join(map(self.__getitem__, words))
 
 
 @functools.lru_cache(maxsize=2)
@@ -207,11 +245,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
             return pa.RecordBatch.from_pylist([row], schema=manifest)
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                own = encode.encode(text.as_py() or "") + end
+            texts = encode.encode([text or "" for text in batch["text"].to_pylist()])
+            for doc_id, found in zip(batch["doc_id"].to_pylist(), texts, strict=True):
+                own = found + end
                 if ids and len(ids) + len(own) > FILE_IDS * encode.width:
                     yield flush()
-                doc_ids.append(doc_id.as_py())
+                doc_ids.append(doc_id)
                 lengths.append(len(own) // encode.width)
                 ids += own
         if doc_ids:

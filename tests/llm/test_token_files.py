@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from stratum.llm.token_files import EliasFano, TokenFile, read_token_files, write_token_files
+from stratum.llm.token_files import EliasFano, Encoder, TokenFile, read_token_files, write_token_files
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 SCHEMA = "doc_id long, text string, start string, n_tokens int"
@@ -47,6 +47,24 @@ def test_files_hold_what_the_tokenizer_returns(spark, scratch):
     assert first.document(0).tolist() == [*library.encode("no id", add_special_tokens=False).ids, 2]
 
 
+def test_new_words_share_calls_of_the_tokenizer():
+    class Counting:
+        calls = 0
+
+        def encode(self, *args, **options):
+            self.calls += 1
+            return library.encode(*args, **options)
+
+    library, counting = Tokenizer.from_file(TOKENIZER), Counting()
+    letters = "abcdefghijklmnopqrst"
+    texts = [" ".join(f"qu{a}{b}{c}x," for c in letters) + " 0 1.0 x0y" for a in letters for b in letters[:5]]  # made-up words
+    encoder = Encoder(TOKENIZER)
+    encoder._tokenizer = counting
+    found = [np.frombuffer(ids, "<u2").tolist() for ids in encoder.encode(texts)]
+    assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert counting.calls < 100  # of 2,000 words
+
+
 def test_no_documents(spark, scratch):
     files = write_token_files(spark.createDataFrame([], SCHEMA), f"{scratch}/none", TOKENIZER, end_id=2)
     assert read_token_files(files).count() == 0
