@@ -15,12 +15,14 @@ from __future__ import annotations
 import functools
 import itertools
 import os
+import string
 import struct
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +35,8 @@ from stratum.sources.tables import save_table
 FILE_IDS = 1 << 24
 #: Words remembered with their ids, at most, in one Python worker.
 REMEMBERED_WORDS = 700_000
-#: Texts whose new words are encoded together.
-TEXTS_TOGETHER = 64
+#: Texts whose different words are looked up once, and whose new words are encoded together.
+TEXTS_TOGETHER = 1000
 #: New words in one call of the tokenizer, which takes longer for a word of a longer text.
 WORDS_TOGETHER = 100
 
@@ -150,11 +152,14 @@ class Encoder(dict):
 
     Many tokenizers drop white space and never join characters across it. For those
     each different word is encoded once and remembered; others get whole texts.
-    A call of the tokenizer costs more than a word, so the new words of several texts
-    go into one call, with a word between them that shows in the ids where each ends.
+    Most of a tokenizer's time goes into preparing a text for its model. So signs behind
+    a word are encoded apart from it, and a word of ASCII letters goes straight to the
+    model if the tokenizer does no more to it than fold its case. The other new words of
+    several texts go into one call, with a word between them that shows in the ids where
+    each ends.
     """
 
-    _PROBE = "It's 12 Of-the wordings, and (others)\n\tof this. Word.words, 3."
+    _PROBE = "It's 12 Of-the wordings, and (others)\n\tof this. Word.words, 3. Olé!? No..."
     _BETWEEN = b"0"
 
     def __init__(self, path: str) -> None:
@@ -162,30 +167,52 @@ class Encoder(dict):
 
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
         self.width = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self._signs = {sign: self._encode(sign.decode()) for sign in (b",", b".")}
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._signs = "".join(set(string.punctuation).difference(*added)).encode()
+        self._older: dict[bytes, bytes] = {}  # remembered before this dictionary was last full
+        self._folds = not any(map(str.isalpha, added)) and self._pieces(string.ascii_letters) == [string.ascii_lowercase * 2]
         words = self._PROBE.encode().split()
         self._by_word = b"".join(map(self.__getitem__, words)) == self._encode(self._PROBE)
 
+    def _pieces(self, text: str) -> list[str]:
+        """What the model gets of a text."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, f"<u{self.width}").tobytes()
 
+    def _stem(self, word: bytes) -> bytes:
+        """A word without the signs behind its last letter."""
+        stem = word.rstrip(self._signs)
+        # Two bytes hold the last letter of most alphabets; words that end in others stay whole.
+        return stem if stem[-2:].decode(errors="ignore")[-1:].isalpha() else word
+
     def __missing__(self, word: bytes) -> bytes:
-        sign = self._signs.get(word[-1:])
-        ids = self[word[:-1]] + sign if sign and word[-2:-1].isalpha() else self._encode(word.decode())
-        if len(self) >= REMEMBERED_WORDS:
+        ids = self._older.get(word)
+        if ids is None:
+            stem = self._stem(word)
+            if len(stem) < len(word):
+                ids = self[stem] + self[word[len(stem) :]]
+            elif self._folds and word.isalpha():
+                found = [token.id for token in self._model.tokenize(word.lower().decode())]
+                ids = struct.pack(f"<{len(found)}{'H' if self.width == 2 else 'I'}", *found)
+            else:
+                ids = self._encode(word.decode())
+        if len(self) >= REMEMBERED_WORDS // 2:
+            self._older = dict(self)
             self.clear()
         self[word] = ids
         return ids
 
-    def _learn(self, words: set[bytes]) -> None:
+    def _learn(self, words: list[bytes]) -> None:
         """Remember the ids of new words. Those left out are encoded when they are asked for."""
-        new = set(itertools.filterfalse(self.__contains__, words))
-        if len(self) + 2 * len(new) >= REMEMBERED_WORDS:
-            self.clear()
-            new = words
-        new = {word[:-1] if word[-1:] in self._signs and word[-2:-1].isalpha() else word for word in new}
-        new = [word for word in new if word not in self and self._BETWEEN not in word]
+        new = {self._stem(word) for word in words if word not in self and word not in self._older}
+        new = {word for word in new if not (self._folds and word.isalpha()) and self._BETWEEN not in word}
+        new = [word for word in new if word not in self and word not in self._older]
         between = self._encode(self._BETWEEN.decode())
         if len(between) != self.width:
             return
@@ -206,11 +233,16 @@ class Encoder(dict):
             yield from map(self._encode, texts)
             return
         for first in range(0, len(texts), TEXTS_TOGETHER):
-            # bytes.split() parts at ASCII white space alone, which no tokenizer takes for a character of a word.
-            found = [text.encode().split() for text in texts[first : first + TEXTS_TOGETHER]]
-            self._learn(set().union(*found))
-            for words in found:
-                yield b"".join(map(self.__getitem__, words))
+            # Words are parted at ASCII white space alone, which no tokenizer takes for a character of a word.
+            words = pc.ascii_split_whitespace(pa.array(texts[first : first + TEXTS_TOGETHER], pa.large_string()))
+            places = words.flatten().dictionary_encode()
+            different = places.dictionary.cast(pa.large_binary()).to_pylist()
+            self._learn(different)
+            ids = pa.array(list(map(self.__getitem__, different)), pa.large_binary()).take(places.indices)
+            ends = np.concatenate([[0], np.cumsum(pc.binary_length(ids).to_numpy())])
+            ends = ends[np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy())])].tolist()
+            found = memoryview(ids.buffers()[2] or b"")
+            yield from (bytes(found[start:end]) for start, end in itertools.pairwise(ends))
 
 
 @functools.lru_cache(maxsize=2)

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 from stratum.llm.token_files import EliasFano, Encoder, TokenFile, read_token_files, write_token_files
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+LIBRARY, ENCODER = Tokenizer.from_file(TOKENIZER), Encoder(TOKENIZER)
 SCHEMA = "doc_id long, text string, start string, n_tokens int"
 
 
@@ -65,6 +66,32 @@ def test_new_words_share_calls_of_the_tokenizer():
     assert counting.calls < 100  # of 2,000 words
 
 
+def test_case_and_signs_do_not_make_a_word_new():
+    class Counting:
+        words = 0
+
+        def encode(self, text, **options):
+            self.words += len(text.split())
+            return library.encode(text, **options)
+
+    library, counting = Tokenizer.from_file(TOKENIZER), Counting()
+    letters = "abcdefghijklmnopqrst"
+    stems = [f"qu{a}{b}" for a in letters for b in letters] + [f"é{a}ñ" for a in letters]  # made-up words
+    texts = [" ".join(form(stem) + signs for stem in stems) for form in (str.lower, str.title, str.upper) for signs in ("", ".", "!!", ",***")]
+    encoder = Encoder(TOKENIZER)
+    encoder._tokenizer = counting
+    found = [np.frombuffer(ids, "<u2").tolist() for ids in encoder.encode(texts)]
+    assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert counting.words < 200  # of 5,040
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.text(st.sampled_from("aZé́ßΣ東“”ª'.,!>|<*05- \n\x1c\xa0"), max_size=30) | st.just("a<|endoftext|>. x<|endoftext|"), max_size=5))
+def test_any_text_has_the_ids_of_the_tokenizer(texts):
+    found = [np.frombuffer(ids, "<u2").tolist() for ids in ENCODER.encode(texts)]
+    assert found == [LIBRARY.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_no_documents(spark, scratch):
     files = write_token_files(spark.createDataFrame([], SCHEMA), f"{scratch}/none", TOKENIZER, end_id=2)
     assert read_token_files(files).count() == 0
