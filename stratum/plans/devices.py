device_events_insert_new_rows: compare batches with repeated values, not with the whole table

Symptom: every batch read the whole events table again, so rows read grew with the number of batches times the table.
Evidence: loading 220,798 events in 12 batches read 2,102,656 rows, shuffled 197 MB and took 1,380 CPU seconds a GB.
Fix: values that come in several batches are found in one aggregation; each batch is then anti-joined with those that came before it. There is still one append for each batch. device_events_insert_new_keys loads the same way.
Effect: at 1 GB of input CPU 568 -> 466 s, shuffle 1.98 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.24 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 105 -> 75 MB; at 6 GB of input CPU 1982 -> 1598 s, shuffle 11.75 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 20.90 -> 14.44 GB, longest task 49 -> 46 s, peak JVM execution memory of a task 153 -> 235 MB; with hot keys, at 1 GB of input CPU 565 -> 435 s, shuffle 1.98 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 2.24 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 105 -> 75 MB.

@@ -7,7 +7,7 @@ leading zeros are accepted); text that still does not parse yields no events.
 
 from __future__ import annotations
 
-from typing import Callable
+from typing import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,30 +77,45 @@ def device_events_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return save_table(events(_docs(spark, sf_dir)), path)
 
 
+def _repeated(rows: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Values of ``cols`` that come in several batches, each with the first of these.
+
+    A value with a NULL equals no other, so it never repeats.
+    """
+    comparable = rows.where(" and ".join(f"`{c}` is not null" for c in cols))
+    batches = comparable.groupBy(*cols).agg(F.min("batch_id").alias("first_batch"), F.max("batch_id").alias("last_batch"))
+    return batches.where("first_batch < last_batch").drop("last_batch")
+
+
 def load_batches(
     spark: SparkSession,
     events_by_batch: DataFrame,
     target_path: str,
-    select_new: Callable[[DataFrame, DataFrame], DataFrame],
+    select_new: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame],
+    cols: Sequence[str],
 ) -> DataFrame:
     """Append each arriving batch's new rows to the table at ``target_path``, in order.
 
-    ``select_new(existing, batch)`` picks the rows of a batch to append, given the
-    table as it stood before that batch. Each batch is written to its own
+    ``select_new(existing, batch, cols)`` picks the rows of a batch that equal no existing row in
+    ``cols``. The first batch that holds a value puts it into the table, so values that come in
+    several batches are found once, and each batch is compared with those that came before it,
+    not with the whole table. Each batch is written to its own
     partition, replacing an earlier run of the same batch, so rerunning a batch
     appends nothing new. Batches run in ascending order; only their ids reach the
     driver.
     """
     batch_ids = [r[0] for r in events_by_batch.select("batch_id").distinct().orderBy("batch_id").collect()]
-    schema = events_by_batch.drop("batch_id").schema
+    rows = events_by_batch.select("batch_id", *cols)
+    try:
+        loaded = spark.read.schema(events_by_batch.schema).parquet(target_path)
+        rows = rows.unionByName(loaded.where(~F.col("batch_id").isin(batch_ids)).select("batch_id", *cols))
+    except AnalysisException:
+        pass  # the first load
+    repeated = save_table(_repeated(rows, cols), f"{work_dir(spark, 'repeated_values')}/values")
     for b in batch_ids:
         batch = events_by_batch.where(F.col("batch_id") == b).drop("batch_id")
-        try:
-            existing = spark.read.schema(schema).parquet(target_path).where(F.col("batch_id") < b)
-            existing = existing.drop("batch_id")
-        except AnalysisException:
-            existing = spark.createDataFrame([], schema)
-        select_new(existing, batch).write.mode("overwrite").parquet(f"{target_path}/batch_id={b}")
+        existing = repeated.where(F.col("first_batch") < b)
+        select_new(existing, batch, cols).write.mode("overwrite").parquet(f"{target_path}/batch_id={b}")
     return spark.read.parquet(target_path).select(*EVENT_COLUMNS)
 
 
@@ -108,14 +123,14 @@ def device_events_insert_new_keys(spark: SparkSession, sf_dir: str) -> DataFrame
     """Load the landed batches, appending events whose key is not yet in the table."""
     path = f"{work_dir(spark, 'device_events_new_keys')}/events"
     arrived = save_table(events_with_batch(_docs(spark, sf_dir)), f"{path}_arrived")
-    return load_batches(spark, arrived, path, lambda table, batch: insert_new_keys(table, batch, EVENT_KEY))
+    return load_batches(spark, arrived, path, insert_new_keys, EVENT_KEY)
 
 
 def device_events_insert_new_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the landed batches, appending events that differ from every row."""
     path = f"{work_dir(spark, 'device_events_new_rows')}/events"
     arrived = save_table(events_with_batch(_docs(spark, sf_dir)), f"{path}_arrived")
-    return load_batches(spark, arrived, path, lambda table, batch: insert_new_rows(table, batch, EVENT_VALUE_COLUMNS))
+    return load_batches(spark, arrived, path, insert_new_rows, EVENT_VALUE_COLUMNS)
 
 
 def device_event_key_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
